@@ -6,8 +6,18 @@ SQL_DIR = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """The plain-SQL statement of what query ``name`` returns, used to cross-check it."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The plain-SQL statement of what query ``name`` returns, used to cross-check it.
+
+    A statement may embed another one as a subquery by writing ``<<other_name>>``.
+    """
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    while "<<" in text:
+        start = text.index("<<")
+        end = text.index(">>", start)
+        inner = reference_sql(text[start + 2:end].strip())
+        body = "\n".join(line for line in inner.splitlines() if not line.lstrip().startswith("--"))
+        text = text[:start] + body + text[end + 2:]
+    return text
 
 
 def reference_sql_names() -> list[str]:

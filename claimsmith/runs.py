@@ -8,12 +8,170 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsmith.params import STANDARD_LOOKBACK
-from claimsmith.plans import lookback
+from claimsmith.params import STANDARD_LOOKBACK, STANDARD_REPORT, ReportParams
+from claimsmith.plans import claims, lookback, payer, reporting
 from claimsmith.sources import Tables
 
+P = STANDARD_REPORT
+ALL = STANDARD_REPORT.with_population(None)
+
+# --- claim metrics stages ----------------------------------------------------------------
+
+
+def eligible_member_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return claims.eligible_member_months(Tables(spark, tables_dir).di_pr_member_months, P)
+
+
+def service_line_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return claims.service_line_rollup(Tables(spark, tables_dir).ph_f_claim_detail, P)
+
+
+def claim_enrollment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return claims.claim_enrollment_match(t.ph_f_claim, t.di_pr_member_months, P)
+
+
+def eligible_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return claims.eligible_claims(t.ph_f_claim, t.ph_f_cms_member_info, P)
+
+
+def claims_with_aco_exclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return claims.claims_with_aco_exclusion(t.ph_f_claim, t.ph_f_cms_member_info, P)
+
+
+def unenrolled_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return claims.unenrolled_claims(t.ph_f_claim, t.di_pr_member_months, P)
+
+
+def claim_header_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return claims.claim_header_line_reconciliation(t.ph_f_claim, t.ph_f_claim_detail)
+
+
+def claim_metrics_approx_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return claims.claim_metrics_approx_counts(t.ph_f_claim, t.ph_f_claim_detail,
+                                              t.di_pr_member_months, P)
+
+
+# --- claim metrics snapshots -------------------------------------------------------------
+
+def _claim_metrics_of(t: Tables, p: ReportParams, variant: str):
+    if variant == "eligible_claims":
+        return lambda: claims.claim_metrics_eligible_claims(
+            t.ph_f_claim, t.ph_f_claim_detail, t.di_pr_member_months, t.ph_f_cms_member_info, p)
+    return lambda: claims.claim_metrics(t.ph_f_claim, t.ph_f_claim_detail, t.di_pr_member_months,
+                                        p, single_match=(variant == "single_match"))
+
+
+_CLAIM_TABLES = {"standard": "di_f_agg_claim_metrics",
+                 "all_populations": "di_f_agg_claim_metrics_all_populations",
+                 "single_match": "di_f_agg_claim_metrics_single_match",
+                 "eligible_claims": "di_f_agg_claim_metrics_eligible_claims"}
+_REPORT_TABLES = {k: v.replace("claim_metrics", "payer_metrics") for k, v in _CLAIM_TABLES.items()}
+
+
+def _claim_snapshot(spark: SparkSession, tables_dir: str, variant: str, fresh: bool) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = ALL if variant == "all_populations" else P
+    table = _CLAIM_TABLES[variant]
+    compute = _claim_metrics_of(t, p, variant)
+    ns = reporting.dataset_namespace(tables_dir)
+    if fresh:
+        return reporting.store_snapshot(spark, compute(), table, p, ns)
+    return reporting.claim_snapshot(spark, table, p, ns, compute)
+
+
+def claim_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute and write this month's claim metrics snapshot; return it as written."""
+    return _claim_snapshot(spark, tables_dir, "standard", fresh=True)
+
+
+def claim_metrics_all_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _claim_snapshot(spark, tables_dir, "all_populations", fresh=True)
+
+
+def claim_metrics_single_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _claim_snapshot(spark, tables_dir, "single_match", fresh=True)
+
+
+def claim_metrics_eligible_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _claim_snapshot(spark, tables_dir, "eligible_claims", fresh=True)
+
+
+# --- payer report ------------------------------------------------------------------------
+
+
+def payer_member_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payer.payer_member_months(Tables(spark, tables_dir).di_pr_member_months, P)
+
+
+def member_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payer.member_month_counts(Tables(spark, tables_dir).di_pr_member_months, P)
+
+
+def member_month_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payer.member_month_counts_approx(Tables(spark, tables_dir).di_pr_member_months, P)
+
+
+def admission_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payer.admission_rollup(Tables(spark, tables_dir).di_f_agg_hosp_adm, P)
+
+
+def visit_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payer.visit_rollup(Tables(spark, tables_dir).di_f_agg_encounter_detail, P)
+
+
+def uncovered_claim_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    cm = claims.claim_metrics(t.ph_f_claim, t.ph_f_claim_detail, t.di_pr_member_months, P)
+    return payer.uncovered_claim_counts(cm, P)
+
+
+def payer_pmpm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    cm = claims.claim_metrics(t.ph_f_claim, t.ph_f_claim_detail, t.di_pr_member_months, P)
+    return payer.payer_pmpm(t.di_pr_member_months, cm, P)
+
+
+def _payer_report(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = ALL if variant == "all_populations" else P
+    cm = _claim_snapshot(spark, tables_dir, variant, fresh=False)
+    report = payer.payer_metrics(t.di_pr_member_months, cm, t.di_f_agg_hosp_adm,
+                                 t.di_f_agg_encounter_detail, p)
+    return reporting.store_report(spark, report, _REPORT_TABLES[variant], p,
+                                  reporting.dataset_namespace(tables_dir))
+
+
+def monthly_claims_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One monthly run: claim snapshot (resumed if already committed), then the report."""
+    return _payer_report(spark, tables_dir, "standard")
+
+
+def payer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _payer_report(spark, tables_dir, "standard")
+
+
+def payer_metrics_all_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _payer_report(spark, tables_dir, "all_populations")
+
+
+def payer_metrics_single_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _payer_report(spark, tables_dir, "single_match")
+
+
+def payer_metrics_eligible_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _payer_report(spark, tables_dir, "eligible_claims")
+
+
 # --- look-back check ---------------------------------------------------------------------
 
 
@@ -37,7 +195,6 @@ def rx_professional_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rx_lookback_all_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from dataclasses import replace
     return lookback.rx_professional_lookback(Tables(spark, tables_dir).ph_f_claim,
                                              replace(STANDARD_LOOKBACK, population_id=None))
 
