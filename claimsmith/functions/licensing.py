@@ -56,7 +56,7 @@ def license_class_description(long_dscr: str | Column) -> Column:
 def parse_legacy_date(raw: str | Column) -> Column:
     """``yyyyMMdd`` text to a date: NULL unless exactly eight ASCII digits forming a real day."""
     raw = col(raw)
-    return F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, F.lit("yyyyMMdd")))
+    return F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
 
 
 def legacy_date_kind(raw: str | Column) -> Column:

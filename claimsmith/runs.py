@@ -12,8 +12,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsmith.params import STANDARD_LOOKBACK, STANDARD_REPORT, ReportParams
-from claimsmith.plans import claims, lookback, payer, reporting
+from claimsmith.params import (
+    STANDARD_BACKFILL, STANDARD_LOOKBACK, STANDARD_MIGRATION, STANDARD_REPORT, ReportParams,
+)
+from claimsmith.plans import backfill, claims, lookback, migration, payer, reporting
+from claimsmith.session import location
 from claimsmith.sources import Tables
 
 P = STANDARD_REPORT
@@ -206,3 +209,122 @@ def rx_lookback_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rx_claims_lacking_recent_professional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookback.rx_claims_lacking_recent_professional(Tables(spark, tables_dir).ph_f_claim,
                                                           STANDARD_LOOKBACK)
+
+
+# --- licence-class migration -------------------------------------------------------------
+
+
+def license_type_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return migration.license_type_crosswalk(Tables(spark, tables_dir).legacy_code)
+
+
+def license_description_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return migration.license_description_cleanup(Tables(spark, tables_dir).legacy_code)
+
+
+def license_class_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return migration.license_class_candidates(t.legacy_code, t.license_class,
+                                              STANDARD_MIGRATION.jurisdiction_id)
+
+
+def license_class_gaps_by_jurisdiction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return migration.license_class_gaps_by_jurisdiction(t.legacy_code, t.license_class)
+
+
+def _migration_log(spark: SparkSession, tables_dir: str) -> str:
+    return location(spark, reporting.WAREHOUSE, reporting.dataset_namespace(tables_dir),
+                    "migration_log")
+
+
+def _migrate(spark: SparkSession, tables_dir: str, p) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return migration.run_migration(t.legacy_code, t.license_class, p,
+                                   _migration_log(spark, tables_dir))
+
+
+def license_class_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the migration (log, new table state) and return the new licence-class table."""
+    return _migrate(spark, tables_dir, STANDARD_MIGRATION)[0]
+
+
+def license_class_migration_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the migration and return the START and END rows it appended to the log."""
+    return _migrate(spark, tables_dir, STANDARD_MIGRATION)[1]
+
+
+def license_class_migration_mapped_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _migrate(spark, tables_dir, replace(STANDARD_MIGRATION, drop_unmapped=True))[0]
+
+
+def license_class_migration_all_jurisdictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _migrate(spark, tables_dir, replace(STANDARD_MIGRATION, jurisdiction_id=None))[0]
+
+
+def license_class_migration_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run: the rows the migration would insert or change. Writes nothing."""
+    t = Tables(spark, tables_dir)
+    return migration.migration_preview(t.legacy_code, t.license_class, STANDARD_MIGRATION)
+
+
+# --- received-date backfill --------------------------------------------------------------
+
+
+def _licensing(t: Tables) -> tuple:
+    return t.license, t.license_class, t.agent, t.identity_alias, t.legacy_received
+
+
+def legacy_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.legacy_date_parse(Tables(spark, tables_dir).legacy_received)
+
+
+def legacy_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.legacy_date_quality(Tables(spark, tables_dir).legacy_received)
+
+
+def licensee_legacy_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return backfill.licensee_legacy_lookup(t.agent, t.identity_alias, t.legacy_received)
+
+
+def received_date_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.received_date_candidates(*_licensing(Tables(spark, tables_dir)),
+                                             STANDARD_BACKFILL)
+
+
+def received_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.received_date_conflicts(received_date_candidates(spark, tables_dir))
+
+
+def licenses_with_legacy_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.licenses_with_legacy_dates(*_licensing(Tables(spark, tables_dir)),
+                                               STANDARD_BACKFILL.jurisdiction_id)
+
+
+def received_date_backfill_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run: licences the backfill would fill and with which date. Writes nothing."""
+    return backfill.backfill_preview(received_date_candidates(spark, tables_dir))
+
+
+def _backfill(spark: SparkSession, tables_dir: str, p) -> DataFrame:
+    return backfill.run_backfill(*_licensing(Tables(spark, tables_dir)), p)[0]
+
+
+def received_date_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original backfill: fails without writing when a chosen date is malformed."""
+    return _backfill(spark, tables_dir, STANDARD_BACKFILL)
+
+
+def received_date_backfill_skip_bad_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir, replace(STANDARD_BACKFILL, on_bad_date="skip"))
+
+
+def received_date_backfill_all_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir,
+                     replace(STANDARD_BACKFILL, on_bad_date="skip", all_classes=True))
+
+
+def received_date_backfill_all_jurisdictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir,
+                     replace(STANDARD_BACKFILL, on_bad_date="skip", jurisdiction_id=None))
