@@ -100,7 +100,11 @@ _MONEY = [("paid", "paid"), ("allowed", "allowed"), ("billed", "billed")]
 
 def payer_pmpm_keyed(mm: DataFrame, claim_metrics: DataFrame, p: ReportParams) -> DataFrame:
     """The report before its feed updates, with the helper key ``month_date_id``."""
-    counts = member_month_counts_keyed(mm, p)
+    return pmpm_from_counts(member_month_counts_keyed(mm, p), claim_metrics, p)
+
+
+def pmpm_from_counts(counts: DataFrame, claim_metrics: DataFrame, p: ReportParams) -> DataFrame:
+    """The report before its feed updates, from member month counts keyed by month id."""
     cm = claim_metrics.where(F.col("member_enrolled_ind") == 1).drop(
         "snapshot_dt_tm", "client_schema", "member_enrolled_ind")
     j = counts.join(cm, REPORT_KEY, "left")
@@ -138,18 +142,28 @@ def payer_pmpm(mm: DataFrame, claim_metrics: DataFrame, p: ReportParams) -> Data
     return payer_pmpm_keyed(mm, claim_metrics, p).drop("month_date_id")
 
 
-def admission_rollup(admissions: DataFrame, p: ReportParams) -> DataFrame:
-    """Admission totals and mean length of stay per population, source, month and flag."""
+def admission_partials(admissions: DataFrame, p: ReportParams) -> DataFrame:
+    """Additive admission sums per population, source, month and flag (the mean length of
+    stay is kept as its sum and count)."""
     return (admissions.where(_population("population_id", p.population_id))
             .groupBy(*ROLLUP_KEY)
             .agg(F.sum("acute_count").alias("acute_admit_count"),
                  F.sum("acute_days_total").alias("acute_days"),
-                 F.sum("acute_days_avg").alias("__los_sum"),
-                 F.count("acute_days_avg").alias("__los_n"),
-                 F.sum("ed_admit_to_ip_count").alias("er_admit_count"))
+                 F.sum("acute_days_avg").alias("los_sum"),
+                 F.count("acute_days_avg").alias("los_n"),
+                 F.sum("ed_admit_to_ip_count").alias("er_admit_count")))
+
+
+def admission_rollup(admissions: DataFrame, p: ReportParams) -> DataFrame:
+    """Admission totals and mean length of stay per population, source, month and flag."""
+    return admission_finish(admission_partials(admissions, p))
+
+
+def admission_finish(partials: DataFrame) -> DataFrame:
+    return (partials
             .select(*ROLLUP_KEY, F.col("acute_admit_count").cast("long"),
                     F.col("acute_days").cast("long"),
-                    rounded_ratio("__los_sum", "__los_n", 2, 1, as_double=True).alias("acute_avg_los"),
+                    rounded_ratio("los_sum", "los_n", 2, 1, as_double=True).alias("acute_avg_los"),
                     F.col("er_admit_count").cast("long")))
 
 
@@ -179,12 +193,20 @@ def uncovered_claim_counts(claim_metrics: DataFrame, p: ReportParams) -> DataFra
 def payer_metrics(mm: DataFrame, claim_metrics: DataFrame, admissions: DataFrame,
                   encounters: DataFrame, p: ReportParams) -> DataFrame:
     """The full payer report (48 columns)."""
-    report = payer_pmpm_keyed(mm, claim_metrics, p)
-    adm = admission_rollup(admissions, p).where(F.col("member_enrolled_ind") == 1)
+    return report_from(member_month_counts_keyed(mm, p), claim_metrics,
+                       admission_rollup(admissions, p), visit_rollup(encounters, p), p)
+
+
+def report_from(counts: DataFrame, claim_metrics: DataFrame, admissions: DataFrame,
+                visits: DataFrame, p: ReportParams) -> DataFrame:
+    """The payer report from its four per-group inputs: member month counts keyed by month
+    id, claim metrics, the admission roll-up and the visit roll-up."""
+    report = pmpm_from_counts(counts, claim_metrics, p)
+    adm = admissions.where(F.col("member_enrolled_ind") == 1)
     report = update_from(report, adm, REPORT_KEY, {
         "acute_admit_count": "acute_admit_count", "acute_days": "acute_days",
         "acute_avg_los": "acute_avg_los", "er_admit_count": "er_admit_count"})
-    vis = visit_rollup(encounters, p).where(F.col("member_enrolled_ind") == 1)
+    vis = visits.where(F.col("member_enrolled_ind") == 1)
     report = update_from(report, vis, REPORT_KEY, {
         "accountable_provider_visit_count": "accountable_provider_visit_count",
         "non_specialist_visit_count": "non_specialist_visit_count",
