@@ -7,10 +7,13 @@ and classify the gaps in days: within a year, earlier than that, or no professio
 Scale design: the naive plan joins every Rx claim with every professional claim of the
 member, which explodes for members with many claims (and the placeholder member holds a
 tenth of all claims). Instead the professional side is reduced to one row per member key
-holding the sorted distinct claim days with their claim counts. Its size is bounded by the
-window length (at most ``366 * professional_years + 1`` days), whatever the claim volume.
-Each Rx claim joins that single row (a many-to-one join that adaptive execution can split
-when one member is hot) and evaluates its gaps with array functions in the JVM.
+holding the sorted distinct claim days with their claim counts, and the Rx side to one row
+per member key and day holding the number of Rx claims that day. Both are bounded by the
+window lengths (at most ``366 * professional_years + 1`` professional days and
+``366 * rx_years + 1`` Rx days per member key), whatever the claim volume. Each Rx day joins
+its member's single profile row (many-to-one) and evaluates its gaps with array functions in
+the JVM; the result is weighed by the day's Rx claim count. A member's work is therefore
+bounded by the window lengths, however many claims it carries.
 """
 
 from __future__ import annotations
@@ -96,20 +99,26 @@ def lookback_gaps(rx: DataFrame, professional: DataFrame) -> DataFrame:
                     F.col("g.p_claim_count").alias("p_claim_count")))
 
 
-def gap_bucket_counts(rx: DataFrame, professional: DataFrame, within_days: int = 365) -> DataFrame:
-    """Per Rx claim, the number of its gap rows in each bucket, without materialising them.
+def rx_day_counts(rx: DataFrame) -> DataFrame:
+    """Per member key and Rx day: the number of distinct Rx claim rows (NULL keys kept)."""
+    return (rx.groupBy(*MEMBER_KEY, "rx_incurred_from_date")
+            .agg(F.count(F.lit(1)).alias("rx_claims")))
+
+
+def day_bucket_counts(rx: DataFrame, professional: DataFrame, within_days: int = 365) -> DataFrame:
+    """Per member key and Rx day, the gap rows one Rx claim of that day has in each bucket.
 
     ``within`` = distinct gaps in [0, within_days]; ``beyond`` = distinct gaps over it;
-    ``none`` = 1 when the member key has no professional claim at all.
+    ``none`` = 1 when the member key has no professional claim at all; ``last_p_date`` = the
+    latest professional day on or before the Rx day. ``rx_claims`` is the day's claim count.
     """
     rx_date = F.col("rx_incurred_from_date")
     prior = _prior_days(rx_date)
     within = F.size(F.filter(prior, lambda x: F.datediff(rx_date, x["day"]) <= within_days))
     beyond = F.size(F.filter(prior, lambda x: F.datediff(rx_date, x["day"]) > within_days))
     has_profile = F.col("p_days").isNotNull()
-    return (with_profile(rx, professional)
-            .select("source_description", "population_id", "claim_uid", "empi_id",
-                    "rx_incurred_from_date",
+    return (with_profile(rx_day_counts(rx), professional)
+            .select(*MEMBER_KEY, "rx_incurred_from_date", "rx_claims",
                     F.when(has_profile, within).otherwise(0).cast("long").alias("within"),
                     F.when(has_profile, beyond).otherwise(0).cast("long").alias("beyond"),
                     F.when(has_profile, 0).otherwise(1).cast("long").alias("none"),
@@ -136,24 +145,25 @@ def lookback_shares(rx: DataFrame, professional: DataFrame, within_days: int = 3
     The unit is the (Rx claim, distinct gap) row, so one claim can count in both dated
     buckets and a claim with only later professional claims counts in none.
     """
-    c = gap_bucket_counts(rx, professional, within_days)
-    return _shares(c, F.col("within"), F.col("beyond"), F.col("none"),
-                   F.col("within") + F.col("beyond") + F.col("none"))
+    c = day_bucket_counts(rx, professional, within_days)
+    n = F.col("rx_claims")
+    return _shares(c, F.col("within") * n, F.col("beyond") * n, F.col("none") * n,
+                   (F.col("within") + F.col("beyond") + F.col("none")) * n)
 
 
 def lookback_shares_per_claim(rx: DataFrame, professional: DataFrame,
                               within_days: int = 365) -> DataFrame:
     """Each Rx claim counted once, by its nearest professional claim on or before it."""
-    c = gap_bucket_counts(rx, professional, within_days)
+    c = day_bucket_counts(rx, professional, within_days)
     gap = F.datediff(F.col("rx_incurred_from_date"), F.col("last_p_date"))
     last = F.col("last_p_date")
-    one = F.lit(1).cast("long")
+    n = F.col("rx_claims")
     zero = F.lit(0).cast("long")
     return _shares(c,
-                   F.when(last.isNotNull() & (gap <= within_days), one).otherwise(zero),
-                   F.when(last.isNotNull() & (gap > within_days), one).otherwise(zero),
-                   F.when(last.isNull(), one).otherwise(zero),
-                   one)
+                   F.when(last.isNotNull() & (gap <= within_days), n).otherwise(zero),
+                   F.when(last.isNotNull() & (gap > within_days), n).otherwise(zero),
+                   F.when(last.isNull(), n).otherwise(zero),
+                   n)
 
 
 def rx_professional_lookback(claims: DataFrame, p: LookbackParams) -> DataFrame:
@@ -168,9 +178,18 @@ def rx_lookback_per_claim(claims: DataFrame, p: LookbackParams) -> DataFrame:
 
 
 def rx_claims_lacking_recent_professional(claims: DataFrame, p: LookbackParams) -> DataFrame:
-    """Rx claims with no professional claim 0 to ``within_days`` days before them."""
-    c = gap_bucket_counts(rx_claims_in_window(claims, p), professional_claims_in_window(claims, p),
-                          p.within_days)
-    return (c.where(F.col("within") == 0)
+    """Rx claims with no professional claim 0 to ``within_days`` days before them.
+
+    The test runs once per member key and Rx day; the claims of the days that fail it are
+    joined back (NULL-safe, so claims of a NULL member key are listed too).
+    """
+    rx = rx_claims_in_window(claims, p)
+    days = (day_bucket_counts(rx, professional_claims_in_window(claims, p), p.within_days)
+            .where(F.col("within") == 0)
+            .select(*[F.col(c).alias(f"d_{c}") for c in MEMBER_KEY],
+                    F.col("rx_incurred_from_date").alias("d_day"), "last_p_date"))
+    cond = [rx[c].eqNullSafe(days[f"d_{c}"]) for c in MEMBER_KEY] + \
+        [rx["rx_incurred_from_date"] == days["d_day"]]
+    return (rx.join(days, cond, "inner")
             .select("source_description", "population_id", "claim_uid", "empi_id",
                     "rx_incurred_from_date", "last_p_date"))
