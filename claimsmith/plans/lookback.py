@@ -112,12 +112,18 @@ def day_bucket_counts(rx: DataFrame, professional: DataFrame, within_days: int =
     ``none`` = 1 when the member key has no professional claim at all; ``last_p_date`` = the
     latest professional day on or before the Rx day. ``rx_claims`` is the day's claim count.
     """
+    return buckets_of_days(rx_day_counts(rx), professional_day_profile(professional), within_days)
+
+
+def buckets_of_days(rx_days: DataFrame, profiles: DataFrame, within_days: int = 365) -> DataFrame:
+    """Bucket counts of Rx days (member key, ``rx_incurred_from_date``, ``rx_claims``) against
+    member profiles (member key, ``p_days``: sorted array of (day, n))."""
     rx_date = F.col("rx_incurred_from_date")
     prior = _prior_days(rx_date)
     within = F.size(F.filter(prior, lambda x: F.datediff(rx_date, x["day"]) <= within_days))
     beyond = F.size(F.filter(prior, lambda x: F.datediff(rx_date, x["day"]) > within_days))
     has_profile = F.col("p_days").isNotNull()
-    return (with_profile(rx_day_counts(rx), professional)
+    return (rx_days.join(profiles, MEMBER_KEY, "left")
             .select(*MEMBER_KEY, "rx_incurred_from_date", "rx_claims",
                     F.when(has_profile, within).otherwise(0).cast("long").alias("within"),
                     F.when(has_profile, beyond).otherwise(0).cast("long").alias("beyond"),

@@ -2,41 +2,40 @@
 
 A share counts (Rx claim, distinct day gap) rows, so all that matters per member key
 (member, population, source) is how many distinct Rx claims fall on each day and on which
-days the member had professional claims. The job keeps exactly that per member key:
-a day -> Rx claim count map and a sorted set of professional days. Both are bounded by
-the window lengths (two and three years of days), however many claims a member has, so
-the placeholder member that carries a large part of all claims stays small.
-
-Repeated claim rows are removed first by a streaming de-duplication on the full distinct
-row, whose state is spread by claim. A professional claim that arrives after the Rx
-claims it precedes updates their gaps: each member key recomputes its bucket counts
-before and after a batch and emits the difference, and the differences are summed per
-source and population into an additive change log.
+days the member had professional claims. The job keeps exactly that, as a day profile:
+
+1. Repeated claim rows are removed by a streaming de-duplication on the distinct claim row
+   (Rx) or member day (professional), whose state is spread by that row, not by member.
+2. Each micro-batch is pre-aggregated to one row per member key, kind and day (map-side
+   combined), and appended to the profile log as partition ``batch_id``.
+3. Only the member keys the batch touched are re-evaluated: their bucket counts over the
+   profile before and after the batch (the batch bucket logic, in the JVM) are subtracted
+   and the difference, summed per source and population, goes to an additive change log.
+
+No member's claims are ever gathered in one task: a member's profile is bounded by the
+window lengths (about 730 Rx days and 1,100 professional days), however many claims it
+carries. A professional claim arriving after the Rx claims it precedes changes their
+member's buckets in the batch it arrives in. Replaying a batch rewrites its own partitions
+with the same rows, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimsmith.params import LookbackParams
 from claimsmith.plans.lookback import (
-    MEMBER_KEY, _shares, professional_claims_in_window, rx_claims_in_window,
+    MEMBER_KEY, _shares, buckets_of_days, professional_claims_in_window, rx_claims_in_window,
 )
 from claimsmith.sources.schemas import PH_F_CLAIM
-from claimsmith.streaming.runner import JobPaths, read_feed, start, summed_rows, write_batch
+from claimsmith.streaming.runner import (
+    BATCH, JobPaths, _log, read_feed, start, summed_rows, write_batch,
+)
 
 SHARE_KEY = ["source_description", "population_id"]
-EPOCH = dt.date(1970, 1, 1)
 
 BUCKETS = T.StructType([
     T.StructField("source_description", T.StringType()),
@@ -45,9 +44,15 @@ BUCKETS = T.StructType([
     T.StructField("none", T.LongType()),
 ])
 
+PROFILE = T.StructType([
+    T.StructField("empi_id", T.StringType()), T.StructField("population_id", T.StringType()),
+    T.StructField("source_description", T.StringType()), T.StructField("is_rx", T.BooleanType()),
+    T.StructField("day", T.DateType()), T.StructField("n", T.LongType()),
+])
+
 
 def lookback_arrivals(claims: DataFrame, p: LookbackParams) -> DataFrame:
-    """Distinct Rx claims and distinct professional days, in one shape."""
+    """Distinct Rx claims and distinct professional member days, in one shape."""
     rx = rx_claims_in_window(claims, p).select(
         *MEMBER_KEY, F.lit(True).alias("is_rx"), "claim_uid",
         F.col("rx_incurred_from_date").alias("day"))
@@ -57,65 +62,51 @@ def lookback_arrivals(claims: DataFrame, p: LookbackParams) -> DataFrame:
     return rx.unionByName(prof).dropDuplicates()
 
 
-def _day(v) -> int:
-    if isinstance(v, (pd.Timestamp, np.datetime64)):
-        v = pd.Timestamp(v).date()
-    return (v - EPOCH).days
-
-
-def bucket_counts(rx_days: dict[int, int], p_days: list[int], within_days: int) -> tuple[int, int, int]:
-    """(within, beyond, none) gap rows of one member key."""
-    if not rx_days:
-        return 0, 0, 0
-    days = np.fromiter(rx_days.keys(), dtype=np.int64)
-    counts = np.fromiter(rx_days.values(), dtype=np.int64)
-    if not p_days:
-        return 0, 0, int(counts.sum())
-    prof = np.asarray(p_days, dtype=np.int64)
-    on_or_before = np.searchsorted(prof, days, side="right")
-    before_window = np.searchsorted(prof, days - within_days, side="left")
-    within = on_or_before - before_window
-    return int((within * counts).sum()), int((before_window * counts).sum()), 0
-
-
-def update_member(within_days: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else {"rx": {}, "p": []}
-        rx = {int(k): v for k, v in st["rx"].items()}
-        prof = set(st["p"])
-        keyed = all(k is not None for k in key)
-        before = bucket_counts(rx, sorted(prof) if keyed else [], within_days)
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                d = _day(r.day)
-                if r.is_rx:
-                    rx[d] = rx.get(d, 0) + 1
-                elif keyed:
-                    prof.add(d)
-        after = bucket_counts(rx, sorted(prof) if keyed else [], within_days)
-        state.update((json.dumps({"rx": rx, "p": sorted(prof)}),))
-        delta = [a - b for a, b in zip(after, before)]
-        if any(delta):
-            empi, population, source = key
-            yield pd.DataFrame([[source, population, *delta]],
-                               columns=["source_description", "population_id", "within", "beyond", "none"])
-    return update
+def _share_counts(profile: DataFrame, within_days: int) -> DataFrame:
+    """Bucket totals per source and population of the member keys in ``profile``."""
+    rx_days = (profile.where(F.col("is_rx"))
+               .groupBy(*MEMBER_KEY, F.col("day").alias("rx_incurred_from_date"))
+               .agg(F.sum("n").alias("rx_claims")))
+    keyed = F.col("empi_id").isNotNull() & F.col("population_id").isNotNull() & \
+        F.col("source_description").isNotNull()
+    profiles = (profile.where(~F.col("is_rx") & keyed).select(*MEMBER_KEY, "day").distinct()
+                .groupBy(*MEMBER_KEY)
+                .agg(F.array_sort(F.collect_list(F.struct("day", F.lit(1).cast("long").alias("n"))))
+                     .alias("p_days")))
+    c = buckets_of_days(rx_days, profiles, within_days)
+    n = F.col("rx_claims")
+    return c.groupBy(*SHARE_KEY).agg(
+        F.sum(F.col("within") * n).alias("within"), F.sum(F.col("beyond") * n).alias("beyond"),
+        F.sum(F.col("none") * n).alias("none"))
+
+
+def _touched(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """Profile rows of the member keys in ``keys`` (NULL keys match NULL keys)."""
+    k = keys.select(*[F.col(c).alias(f"__{c}") for c in MEMBER_KEY])
+    cond = [log[c].eqNullSafe(k[f"__{c}"]) for c in MEMBER_KEY]
+    return log.join(k, cond, "left_semi")
 
 
 def lookback_query(spark: SparkSession, claims_feed: str, p: LookbackParams, paths: JobPaths,
                    files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     claims = read_feed(spark, claims_feed, PH_F_CLAIM, files_per_trigger)
-    deltas = (lookback_arrivals(claims, p).groupBy(*MEMBER_KEY)
-              .applyInPandasWithState(update_member(p.within_days), BUCKETS, "state string",
-                                      "append", GroupStateTimeout.NoTimeout))
-    log = paths.output("lookback")
+    arrivals = lookback_arrivals(claims, p)
+    profile_path, log_path = paths.output("lookback_profile"), paths.output("lookback")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy(*SHARE_KEY).agg(F.sum("within").alias("within"),
-                                                  F.sum("beyond").alias("beyond"),
-                                                  F.sum("none").alias("none")), log, batch_id)
-
-    writer = deltas.writeStream.outputMode("append").foreachBatch(sink)
+        days = batch.groupBy(*MEMBER_KEY, "is_rx", "day").agg(F.count(F.lit(1)).alias("n"))
+        write_batch(days, profile_path, batch_id)
+        log = _log(spark, profile_path, PROFILE).where(F.col(BATCH) <= batch_id)
+        mine = _touched(log, days.select(*MEMBER_KEY).distinct())
+        before = _share_counts(mine.where(F.col(BATCH) < batch_id), p.within_days)
+        after = _share_counts(mine, p.within_days)
+        negated = before.select(*SHARE_KEY, *[(-F.col(c)).alias(c) for c in ("within", "beyond", "none")])
+        delta = (after.unionByName(negated).groupBy(*SHARE_KEY)
+                 .agg(F.sum("within").alias("within"), F.sum("beyond").alias("beyond"),
+                      F.sum("none").alias("none")))
+        write_batch(delta, log_path, batch_id)
+
+    writer = arrivals.writeStream.outputMode("append").foreachBatch(sink)
     return start(writer, paths.checkpoint("lookback"), available_now)
 
 
