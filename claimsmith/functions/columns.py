@@ -107,3 +107,9 @@ def rounded_ratio(num: str | Column, den: str | Column, num_scale: int, out_scal
         unit = F.lit(Decimal(1).scaleb(-out_scale)).cast(f"decimal({out_scale + 1},{out_scale})")
         value = (r * unit).cast(f"decimal(38,{out_scale})")
     return F.when(num.isNotNull() & den.isNotNull() & (den > 0), value)
+
+
+def distinct_estimate(c: str | Column, lg_config_k: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values: a mergeable HLL sketch (exact while the
+    sketch still lists its hash coupons, i.e. for small groups), as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_config_k)).cast("double")

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.functions.columns import (
-    contains_ignore_case, in_list, is_medical_form, is_pharmacy_form, not_denied, not_in_list,
+    contains_ignore_case, distinct_estimate, in_list, is_medical_form, is_pharmacy_form,
+    not_denied, not_in_list,
 )
 from claimsmith.params import ReportParams
 from claimsmith.sources.schemas import CLAIM_METRICS, columns
@@ -245,18 +246,19 @@ def claim_metrics_eligible_claims(claims: DataFrame, lines: DataFrame, mm: DataF
 
 
 def claim_metrics_approx_counts(claims: DataFrame, lines: DataFrame, mm: DataFrame,
-                                p: ReportParams, rsd: float = 0.01) -> DataFrame:
-    """Claim metrics keys with estimated distinct claim counts (HyperLogLog++ sketches,
-    merged across partitions in one shuffle) and the exact header paid total."""
+                                p: ReportParams, lg_config_k: int = 14) -> DataFrame:
+    """Claim metrics keys with estimated distinct claim counts (mergeable HLL sketches,
+    combined map-side and merged in one shuffle; exact for small groups) and the exact
+    header paid total."""
     rows = _weighted_rows(claims, lines, mm, p, single_match=False)
     med = is_medical_form("form_type")
     rx = is_pharmacy_form("form_type")
     return (rows.withColumn("month_date_id", F.col("incurred_from_month_id"))
             .groupBy(*GROUP_KEY)
-            .agg(F.approx_count_distinct(F.when(med, F.col("claim_id")), rsd)
-                 .cast("double").alias("total_med_claim_count_est"),
-                 F.approx_count_distinct(F.when(rx, F.col("claim_id")), rsd)
-                 .cast("double").alias("total_rx_claim_count_est"),
+            .agg(distinct_estimate(F.when(med, F.col("claim_id")), lg_config_k)
+                 .alias("total_med_claim_count_est"),
+                 distinct_estimate(F.when(rx, F.col("claim_id")), lg_config_k)
+                 .alias("total_rx_claim_count_est"),
                  F.sum(F.col("total_paid_charge") * F.col("w"))
                  .cast("decimal(38,2)").alias("hdr_ttl_paid")))
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.functions.columns import (
-    contains_ignore_case, in_list, month_id, month_of_id, rounded_ratio,
+    contains_ignore_case, distinct_estimate, in_list, month_id, month_of_id, rounded_ratio,
 )
 from claimsmith.operators.changes import update_from
 from claimsmith.params import ReportParams
@@ -79,9 +79,11 @@ def member_month_counts(mm: DataFrame, p: ReportParams) -> DataFrame:
                     "medical_member_months", "pharmacy_member_months")
 
 
-def member_month_counts_approx(mm: DataFrame, p: ReportParams, rsd: float = 0.01) -> DataFrame:
-    """Estimated member months: HyperLogLog++ sketches per group, one shuffle, no per-member
-    state. Empty categories give exactly 0."""
+def member_month_counts_approx(mm: DataFrame, p: ReportParams, lg_config_k: int = 14) -> DataFrame:
+    """Estimated member months from mergeable HLL sketches (one shuffle, map-side merged, no
+    per-member state). Small groups are counted exactly (the sketch keeps hash coupons until
+    it fills); larger ones have a relative standard error of about 1.04 / 2^(lg_config_k/2),
+    under 1 % at the default. Empty categories give exactly 0."""
     rows = mm.where(member_month_filter(p, p.enrollment_sources))
     med = contains_ignore_case("benefit_type", "medical")
     ph = contains_ignore_case("benefit_type", "pharmacy")
@@ -89,10 +91,10 @@ def member_month_counts_approx(mm: DataFrame, p: ReportParams, rsd: float = 0.01
                          F.col("claim_source_description").alias("source_description"),
                          F.col("payer_name").alias("payer"),
                          month_of_id("month_date_id").alias("month"))
-            .agg(F.approx_count_distinct(F.when(med, F.col("empi_id")), rsd)
-                 .cast("double").alias("medical_member_months_est"),
-                 F.approx_count_distinct(F.when(ph, F.col("empi_id")), rsd)
-                 .cast("double").alias("pharmacy_member_months_est")))
+            .agg(distinct_estimate(F.when(med, F.col("empi_id")), lg_config_k)
+                 .alias("medical_member_months_est"),
+                 distinct_estimate(F.when(ph, F.col("empi_id")), lg_config_k)
+                 .alias("pharmacy_member_months_est")))
 
 
 _MONEY = [("paid", "paid"), ("allowed", "allowed"), ("billed", "billed")]
