@@ -10,7 +10,11 @@ def reference_sql(name: str) -> str:
 
     A statement may embed another one as a subquery by writing ``<<other_name>>``.
     """
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    return expand_sql((SQL_DIR / f"{name}.sql").read_text())
+
+
+def expand_sql(text: str) -> str:
+    """Replace every ``<<name>>`` in a statement by the statement of query ``name``."""
     while "<<" in text:
         start = text.index("<<")
         end = text.index(">>", start)

@@ -210,3 +210,53 @@ def run_migration(legacy_code: DataFrame, license_class: DataFrame, p: Migration
     this_run = read_table(spark, log_path, MIGRATION_LOG).where(
         F.col("migration_log_id").between(first_log_id, first_log_id + 2 * n - 1))
     return read_table(spark, state_path, LICENSE_CLASS), this_run
+
+
+# Plain-SQL statements of the migrated licence-class table (jurisdiction 37, the run clock
+# 2022-01-15 12:00:00), used to cross-check the migration. New rows carry a NULL id here:
+# their ids are drawn at run time and are checked separately (unique, above every old id).
+_NEW_ROW_VALUES = """'migration' AS user_created, TIMESTAMP '2022-01-15 12:00:00' AS date_created,
+       'migration' AS user_last_modified, TIMESTAMP '2022-01-15 12:00:00' AS date_last_modified,
+       'ST_LICENSE_CLASS' AS process_type, CAST(0 AS BIGINT) AS version_ol"""
+
+_OLD_ROWS = """SELECT license_class_id, jurisdiction_id, license_class,
+       CASE WHEN license_class = 'TMP' AND {relabelled} THEN 'Temp Prod'
+            ELSE license_class_desc END AS license_class_desc,
+       isactive, effective_date, termination_date, user_created, date_created,
+       user_last_modified, date_last_modified, process_type, version_ol
+FROM license_class"""
+
+_NEW_ROWS = """SELECT CAST(NULL AS BIGINT), CAST({jurisdiction} AS BIGINT), license_class,
+       CASE WHEN license_class = 'TMP' THEN 'Temp Prod' ELSE license_class_desc END,
+       isactive, eff_date, term_date,
+       """ + _NEW_ROW_VALUES + """
+FROM cand"""
+
+LICENSE_CLASS_AFTER_MIGRATION_SQL = (
+    "WITH cand AS (\n<<license_class_candidates>>\n)\n"
+    + _OLD_ROWS.format(relabelled="jurisdiction_id = 37") + "\nUNION ALL\n"
+    + _NEW_ROWS.format(jurisdiction="37"))
+
+LICENSE_CLASS_AFTER_MAPPED_MIGRATION_SQL = (
+    "WITH cand AS (\nSELECT * FROM (\n<<license_class_candidates>>\n) c"
+    " WHERE license_class IS NOT NULL\n)\n"
+    + _OLD_ROWS.format(relabelled="jurisdiction_id = 37") + "\nUNION ALL\n"
+    + _NEW_ROWS.format(jurisdiction="37"))
+
+LICENSE_CLASS_AFTER_MIGRATION_ALL_JURISDICTIONS_SQL = """WITH x AS (
+<<license_type_crosswalk>>
+), d AS (
+<<license_description_cleanup>>
+), j AS (
+    SELECT DISTINCT jurisdiction_id FROM license_class
+), cand AS (
+    SELECT j.jurisdiction_id, x.license_class, d.license_class_desc, x.isactive,
+           min(x.beg_dte) AS eff_date, max(x.end_dte) AS term_date
+    FROM j, x LEFT JOIN d ON d.long_dscr IS NOT DISTINCT FROM x.long_dscr
+    WHERE NOT EXISTS (SELECT 1 FROM license_class lc
+                      WHERE lc.jurisdiction_id = j.jurisdiction_id
+                        AND lc.license_class = x.license_class)
+    GROUP BY 1, 2, 3, 4
+)
+""" + _OLD_ROWS.format(relabelled="true") + "\nUNION ALL\n" + _NEW_ROWS.format(
+    jurisdiction="jurisdiction_id")
