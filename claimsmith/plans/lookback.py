@@ -133,12 +133,15 @@ def buckets_of_days(rx_days: DataFrame, profiles: DataFrame, within_days: int =
 
 
 def _shares(counts: DataFrame, within: Column, beyond: Column, none: Column,
-            total: Column) -> DataFrame:
-    agg = (counts.groupBy("source_description", "population_id")
+            total: Column, by: tuple[str, ...] = ("source_description", "population_id")) -> DataFrame:
+    """Bucket shares per group; a group without any counted row (its Rx claims all precede
+    their member's professional claims) has nothing to share and is left out."""
+    agg = (counts.groupBy(*by)
            .agg(F.sum(within).alias("w"), F.sum(beyond).alias("b"), F.sum(none).alias("n"),
-                F.sum(total).alias("total_p_claims")))
+                F.sum(total).alias("total_p_claims"))
+           .where(F.col("total_p_claims") > 0))
     return agg.select(
-        "source_description", "population_id",
+        *by,
         rounded_ratio("w", "total_p_claims", 0, 2, as_double=True).alias("within_year_perc"),
         rounded_ratio("b", "total_p_claims", 0, 2, as_double=True).alias("not_within_year_perc"),
         rounded_ratio("n", "total_p_claims", 0, 2, as_double=True).alias("no_p_claim_perc"),
@@ -172,6 +175,18 @@ def lookback_shares_per_claim(rx: DataFrame, professional: DataFrame,
                    n)
 
 
+def lookback_shares_by_month(rx: DataFrame, professional: DataFrame,
+                             within_days: int = 365) -> DataFrame:
+    """The bucket shares of ``lookback_shares`` per source, population and Rx claim month,
+    to follow the check over time (same unit: the (Rx claim, distinct gap) row)."""
+    c = (day_bucket_counts(rx, professional, within_days)
+         .withColumn("rx_month", F.trunc("rx_incurred_from_date", "month")))
+    n = F.col("rx_claims")
+    return _shares(c, F.col("within") * n, F.col("beyond") * n, F.col("none") * n,
+                   (F.col("within") + F.col("beyond") + F.col("none")) * n,
+                   by=("source_description", "population_id", "rx_month"))
+
+
 def rx_professional_lookback(claims: DataFrame, p: LookbackParams) -> DataFrame:
     """The data-quality check: bucket shares per source and population."""
     return lookback_shares(rx_claims_in_window(claims, p), professional_claims_in_window(claims, p),
@@ -199,3 +214,9 @@ def rx_claims_lacking_recent_professional(claims: DataFrame, p: LookbackParams)
     return (rx.join(days, cond, "inner")
             .select("source_description", "population_id", "claim_uid", "empi_id",
                     "rx_incurred_from_date", "last_p_date"))
+
+
+def rx_lookback_trend(claims: DataFrame, p: LookbackParams) -> DataFrame:
+    """The look-back check per Rx claim month."""
+    return lookback_shares_by_month(rx_claims_in_window(claims, p),
+                                    professional_claims_in_window(claims, p), p.within_days)

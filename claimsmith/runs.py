@@ -206,6 +206,10 @@ def rx_lookback_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookback.rx_lookback_per_claim(Tables(spark, tables_dir).ph_f_claim, STANDARD_LOOKBACK)
 
 
+def rx_lookback_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookback.rx_lookback_trend(Tables(spark, tables_dir).ph_f_claim, STANDARD_LOOKBACK)
+
+
 def rx_claims_lacking_recent_professional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookback.rx_claims_lacking_recent_professional(Tables(spark, tables_dir).ph_f_claim,
                                                           STANDARD_LOOKBACK)
