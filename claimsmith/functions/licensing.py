@@ -72,3 +72,8 @@ def offers_date(raw: str | Column) -> Column:
     """A legacy value that names some date: neither NULL nor the unknown sentinel."""
     raw = col(raw)
     return raw.isNotNull() & (raw != F.lit(UNKNOWN_DATE))
+
+
+def run_log_message(activity: str | Column, at: str | Column) -> Column:
+    """The line a dry run reports instead of a log row: ``'<activity> >> MM/dd/yy HH:mm:ss.SSS'``."""
+    return F.concat(col(activity), F.lit(" >> "), F.date_format(col(at), "MM/dd/yy HH:mm:ss.SSS"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.functions.licensing import (
     LICENSE_TYPE_DOMAIN, MAPPED_CLASSES, TEMPORARY_CLASS, TEMPORARY_DESCRIPTION, active_flag,
-    license_class_description, license_class_of,
+    license_class_description, license_class_of, run_log_message,
 )
 from claimsmith.operators.changes import assign_ids, preview_changes, update_where
 from claimsmith.params import MigrationParams
@@ -177,6 +177,16 @@ def migration_log_rows(jurisdictions: DataFrame, p: MigrationParams, activity: s
     return with_ids.select(*MIGRATION_LOG.fieldNames())
 
 
+def dry_run_messages(jurisdictions: DataFrame, p: MigrationParams) -> DataFrame:
+    """What a dry run reports in place of its START and END log rows: one message per
+    jurisdiction and activity, stamped with the run's clock. Nothing is written."""
+    at = F.lit(p.now).cast("timestamp_ntz")
+    return jurisdictions.select(
+        F.col("jurisdiction_id").cast("long"),
+        F.explode(F.array(F.lit("START"), F.lit("END"))).alias("activity")).select(
+        "jurisdiction_id", "activity", run_log_message("activity", at).alias("message"))
+
+
 def _max_or(df: DataFrame | None, column: str, default: int) -> int:
     if df is None:
         return default

@@ -103,3 +103,11 @@ def test_skip_backfill_fills_earliest_valid_date_and_reruns_change_nothing(small
         (c.license_id, c.st_raw_date) for c in cands if c.st_received_date is None}
     rerun, _ = backfill.run_backfill(out, *args[1:], p)
     assert sorted(rerun.collect()) == sorted(out.collect())
+
+
+def test_dry_run_reports_start_and_end_messages(spark):
+    jurisdictions = spark.createDataFrame([(37,)], "jurisdiction_id long")
+    out = sorted((r.activity, r.message) for r in
+                 migration.dry_run_messages(jurisdictions, STANDARD_MIGRATION).collect())
+    assert out == [("END", "END >> 01/15/22 12:00:00.000"),
+                   ("START", "START >> 01/15/22 12:00:00.000")]
