@@ -100,12 +100,17 @@ def claim_enrollment_match(claims: DataFrame, mm: DataFrame, p: ReportParams) ->
 
 def service_line_totals(lines: DataFrame, p: ReportParams) -> DataFrame:
     """Per population, claim, member and source: distinct line numbers and exact sums of
-    non-denied lines of the listed sources (decimal, not yet converted)."""
+    non-denied lines of the listed sources (decimal, not yet converted).
+
+    The distinct count is the size of the claim's set of line numbers (NULLs left out). A
+    claim's set is bounded by its own lines, and it is combined map-side, so the lines are
+    shuffled once by claim, instead of twice as a distinct-count plan would.
+    """
     cond = (_population("population_id", p.population_id)
             & in_list("source_description", p.sources)
             & not_denied("service_status"))
     return (lines.where(cond).groupBy(*LINE_KEY)
-            .agg(F.count_distinct("line_number").alias("service_line_count"),
+            .agg(F.size(F.collect_set("line_number")).cast("long").alias("service_line_count"),
                  F.sum("paid_amount").alias("service_paid_amount"),
                  F.sum("billed_amount").alias("service_billed_amount"),
                  F.sum("service_allowed_amount").alias("service_allowed_amount")))
