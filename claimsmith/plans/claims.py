@@ -53,25 +53,37 @@ def member_month_filter(p: ReportParams, sources) -> Column:
             & (F.col("cms_exclusion_ind") != 1))
 
 
-def eligible_member_months(mm: DataFrame, p: ReportParams) -> DataFrame:
-    """Distinct enrolment rows that claims may match."""
+def eligible_member_month_rows(mm: DataFrame, p: ReportParams) -> DataFrame:
+    """Enrolment rows that claims may match, copies not yet removed."""
     return (mm.where(member_month_filter(p, p.sources))
             .select("population_id", "enrollment_source_description", "claim_source_description",
-                    "benefit_type", "month_date_id", "empi_id")
-            .distinct())
+                    "benefit_type", "month_date_id", "empi_id"))
+
+
+def eligible_member_months(mm: DataFrame, p: ReportParams) -> DataFrame:
+    """Distinct enrolment rows that claims may match."""
+    return eligible_member_month_rows(mm, p).distinct()
 
 
 def enrollment_match_counts(eligible_mm: DataFrame) -> DataFrame:
-    """Per member, population, source and month: matching medical and pharmacy rows.
+    """Per member, population, source and month: matching distinct medical and pharmacy rows.
 
     A medical claim matches rows whose benefit contains 'medical', a pharmacy claim rows
-    whose benefit contains 'pharm', both ignoring case.
+    whose benefit contains 'pharm', both ignoring case. Within one key, distinct enrolment
+    rows differ only in enrolment source and benefit, so the counts are the sizes of those
+    pairs' sets. A key's set is bounded by that member's enrolment rows for the month and is
+    combined map-side, so copies in the input cost no extra shuffle.
     """
+    pair = F.struct("enrollment_source_description", "benefit_type")
+
+    def distinct_pairs(word: str):
+        return F.size(F.collect_set(F.when(contains_ignore_case("benefit_type", word), pair)))
+
     return (eligible_mm.groupBy(F.col("empi_id"), F.col("population_id"),
                                 F.col("claim_source_description").alias("source_description"),
                                 F.col("month_date_id"))
-            .agg(F.count_if(contains_ignore_case("benefit_type", "medical")).alias("n_medical"),
-                 F.count_if(contains_ignore_case("benefit_type", "pharm")).alias("n_pharmacy")))
+            .agg(distinct_pairs("medical").cast("long").alias("n_medical"),
+                 distinct_pairs("pharm").cast("long").alias("n_pharmacy")))
 
 
 def match_enrollment(claims: DataFrame, eligible_mm: DataFrame) -> DataFrame:
@@ -93,7 +105,7 @@ def match_enrollment(claims: DataFrame, eligible_mm: DataFrame) -> DataFrame:
 
 def claim_enrollment_match(claims: DataFrame, mm: DataFrame, p: ReportParams) -> DataFrame:
     """Every non-denied claim row flagged as enrolled or not, with its match count."""
-    m = match_enrollment(claims, eligible_member_months(mm, p))
+    m = match_enrollment(claims, eligible_member_month_rows(mm, p))
     return m.select("claim_uid", "claim_id", "population_id", "source_description", "empi_id",
                     "form_type", "incurred_from_month_id", "match_count", "member_enrolled_ind")
 
@@ -174,7 +186,7 @@ def claims_with_aco_exclusion(claims: DataFrame, member_info: DataFrame,
 def _weighted_rows(claims: DataFrame, lines: DataFrame, mm: DataFrame, p: ReportParams,
                    single_match: bool) -> DataFrame:
     """Claim rows with enrolment flag, weight and line roll-up attached."""
-    matched = match_enrollment(claims, eligible_member_months(mm, p))
+    matched = match_enrollment(claims, eligible_member_month_rows(mm, p))
     rolled = matched.join(service_line_totals(lines, p), LINE_KEY, "left")
     weight = F.lit(1).cast("long") if single_match else F.greatest("match_count", F.lit(1))
     return rolled.withColumn("w", weight.cast("long"))
