@@ -33,12 +33,14 @@ def update_from(target: DataFrame, source: DataFrame, keys: list[str],
     new = {t: f"__new_{t}" for t in assignments}
     src = source.select(*keys, *[F.col(s).alias(new[t]) for t, s in assignments.items()])
     values = [new[t] for t in assignments]
+    # One aggregation, map-side combined: a key's source rows agree exactly when the least
+    # and greatest of their value tuples are equal (NULL-safe).
+    version = F.struct(*values)
     src = (src.groupBy(*keys)
-           .agg(F.count_distinct(F.struct(*values)).alias("__versions"),
-                *[F.first(v).alias(v) for v in values])
-           .withColumn(MATCHED, F.when(F.col("__versions") > 1, F.raise_error(
+           .agg(F.min(version).alias("__lo"), F.max(version).alias("__hi"))
+           .withColumn(MATCHED, F.when(~F.col("__lo").eqNullSafe(F.col("__hi")), F.raise_error(
                F.lit("update_from: conflicting source rows for one key"))).otherwise(F.lit(True)))
-           .drop("__versions"))
+           .select(*keys, *[F.col(f"__lo.{v}").alias(v) for v in values], MATCHED))
     joined = target.join(src, keys, "left")
     hit = F.col(MATCHED).isNotNull()
     if condition is not None:

@@ -68,3 +68,10 @@ def test_preview_changes(spark):
     after = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None)], "k int, v string")
     out = sorted(preview_changes(before, after, ["k"]).collect())
     assert [(r.change_kind, r.k) for r in out] == [("insert", 4), ("update", 2)]
+
+
+def test_update_from_accepts_copies_of_a_null_source_row(spark):
+    target = spark.createDataFrame([(1, 0)], "k int, v int")
+    source = spark.createDataFrame([(1, None), (1, None)], "k int, nv int")
+    out = update_from(target, source, ["k"], {"v": "nv"}).collect()
+    assert [(r.k, r.v) for r in out] == [(1, None)]
