@@ -91,7 +91,11 @@ def match_enrollment(claims: DataFrame, eligible_mm: DataFrame) -> DataFrame:
 
     NULL keys match nothing; form types other than exactly I, P and Rx match nothing.
     """
-    counts = enrollment_match_counts(eligible_mm)
+    return match_enrollment_counts(claims, enrollment_match_counts(eligible_mm))
+
+
+def match_enrollment_counts(claims: DataFrame, counts: DataFrame) -> DataFrame:
+    """``match_enrollment`` against enrolment already reduced by ``enrollment_match_counts``."""
     c = (claims.where(not_denied("claim_status"))
          .withColumn("month_date_id", F.col("incurred_from_month_id")))
     joined = c.join(counts, MATCH_KEY, "left")
