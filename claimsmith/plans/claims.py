@@ -299,12 +299,20 @@ def unenrolled_claims(claims: DataFrame, mm: DataFrame, p: ReportParams) -> Data
 
 
 def claim_header_line_reconciliation(claims: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each claim version's header paid amount against the sum of its service lines."""
-    headers = claims.select("claim_uid", "claim_id",
-                            F.col("total_paid_charge").alias("header_paid")).distinct()
+    """Each claim version's header paid amount against the sum of its service lines.
+
+    Versions are gathered per claim id as a set of (version, header paid), which drops
+    copies map-side and is bounded by the claim's few versions; both sides are then
+    partitioned by claim id, so the join needs no further shuffle.
+    """
+    versions = (claims.groupBy("claim_id")
+                .agg(F.collect_set(F.struct("claim_uid", F.col("total_paid_charge")
+                                            .alias("header_paid"))).alias("versions")))
     line_totals = (lines.groupBy("claim_id")
                    .agg(F.sum("paid_amount").alias("line_paid"), F.count(F.lit(1)).alias("line_rows")))
-    j = headers.join(line_totals, "claim_id", "left")
+    j = (versions.join(line_totals, "claim_id", "left")
+         .select("claim_id", F.explode("versions").alias("v"), "line_paid", "line_rows")
+         .select("v.claim_uid", "claim_id", "v.header_paid", "line_paid", "line_rows"))
     return j.select(
         "claim_uid", "claim_id", F.col("header_paid").cast("decimal(18,2)"),
         F.col("line_paid").cast("decimal(38,2)"),
