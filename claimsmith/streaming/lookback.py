@@ -97,14 +97,17 @@ def lookback_query(spark: SparkSession, claims_feed: str, p: LookbackParams, pat
         days = batch.groupBy(*MEMBER_KEY, "is_rx", "day").agg(F.count(F.lit(1)).alias("n"))
         write_batch(days, profile_path, batch_id)
         log = _log(spark, profile_path, PROFILE).where(F.col(BATCH) <= batch_id)
-        mine = _touched(log, days.select(*MEMBER_KEY).distinct())
+        # The touched members' profile rows serve both the before and the after counts.
+        mine = _touched(log, days.select(*MEMBER_KEY).distinct()).persist()
         before = _share_counts(mine.where(F.col(BATCH) < batch_id), p.within_days)
         after = _share_counts(mine, p.within_days)
-        negated = before.select(*SHARE_KEY, *[(-F.col(c)).alias(c) for c in ("within", "beyond", "none")])
+        negated = before.select(*SHARE_KEY,
+                                *[(-F.col(c)).alias(c) for c in ("within", "beyond", "none")])
         delta = (after.unionByName(negated).groupBy(*SHARE_KEY)
                  .agg(F.sum("within").alias("within"), F.sum("beyond").alias("beyond"),
                       F.sum("none").alias("none")))
         write_batch(delta, log_path, batch_id)
+        mine.unpersist()
 
     writer = arrivals.writeStream.outputMode("append").foreachBatch(sink)
     return start(writer, paths.checkpoint("lookback"), available_now)
