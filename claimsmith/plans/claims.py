@@ -266,6 +266,26 @@ def claim_metrics_eligible_claims(claims: DataFrame, lines: DataFrame, mm: DataF
     return claim_metrics_from(eligible_claim_rows(claims, member_info, p), lines, mm, p)
 
 
+def latest_claim_versions(claims: DataFrame) -> DataFrame:
+    """The rows of each claim's latest version: per population and claim id, the claim_uid
+    loaded last (the larger claim_uid on equal load times), copies of it included.
+
+    The latest version is found by a grouped ``max_by``, which collapses copies map-side,
+    and kept by a semi join on claim_uid; no claim's rows are gathered in one window.
+    """
+    latest = (claims.groupBy("population_id", "claim_id")
+              .agg(F.max_by("claim_uid", F.struct("load_ts", "claim_uid")).alias("claim_uid"))
+              .select("claim_uid"))
+    return claims.join(latest, "claim_uid", "left_semi")
+
+
+def claim_metrics_latest_version(claims: DataFrame, lines: DataFrame, mm: DataFrame,
+                                 p: ReportParams) -> DataFrame:
+    """Claim metrics over each claim's latest version only, so a reversal or re-adjudication
+    is not summed beside the version it replaces."""
+    return claim_metrics_from(latest_claim_versions(claims), lines, mm, p)
+
+
 def claim_metrics_approx_counts(claims: DataFrame, lines: DataFrame, mm: DataFrame,
                                 p: ReportParams, lg_config_k: int = 14) -> DataFrame:
     """Claim metrics keys with estimated distinct claim counts (mergeable HLL sketches,

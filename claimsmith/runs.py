@@ -58,6 +58,12 @@ def claim_header_line_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     return claims.claim_header_line_reconciliation(t.ph_f_claim, t.ph_f_claim_detail)
 
 
+def claim_metrics_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return claims.claim_metrics_latest_version(t.ph_f_claim, t.ph_f_claim_detail,
+                                               t.di_pr_member_months, P)
+
+
 def claim_metrics_approx_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return claims.claim_metrics_approx_counts(t.ph_f_claim, t.ph_f_claim_detail,
