@@ -1,7 +1,7 @@
 """Monthly claim metrics: claim counts, header totals and service-line totals per
 population, source and month, split by whether the member had matching enrolment.
 
-Semantics kept from the original reporting job:
+Semantics kept from the legacy reporting job:
 
 * The claim side is every non-denied claim row of any population, source, month or form
   (the eligibility filters are not applied to it); pass ``eligible_claims`` output instead

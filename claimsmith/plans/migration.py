@@ -1,7 +1,7 @@
 """Licence-class migration: add the licence classes a jurisdiction lacks, taken from the
 legacy licence-type codes, relabel its temporary class, and log the run.
 
-Semantics kept from the original migration:
+Semantics kept from the legacy migration:
 
 * Codes map through a fixed crosswalk; an unmapped code gives a NULL class, which never
   equals an existing class and is therefore inserted again on every run
@@ -9,7 +9,7 @@ Semantics kept from the original migration:
 * One class can give several rows, one per distinct description and active flag.
 * The temporary class ``TMP`` is relabelled 'Temp Prod', new rows included; audit
   columns of relabelled existing rows are untouched.
-* A dry run writes nothing (the original still inserted and only skipped the commit).
+* A dry run writes nothing (the legacy migration still inserted and only skipped the commit).
 
 Scale design: candidates are grouped once; the per-jurisdiction variant finds the
 classes each jurisdiction lacks from nine membership flags per jurisdiction (the crosswalk

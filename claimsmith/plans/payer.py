@@ -2,14 +2,14 @@
 (PMPM) cost per population, source, payer and month, then admissions, visits and claims
 of persons without coverage filled in from their feeds.
 
-Semantics kept from the original report:
+Semantics kept from the legacy report:
 
 * Claim totals carry no payer, so every payer of a source shows the whole source's
   totals; summing over payers double-counts.
 * Medical members have a benefit containing 'medical'; pharmacy members one containing
   'pharmacy' (so 'Pharm D' counts in neither), each ignoring case.
 * The six per-1000-member-year rates stay 0; length of stay is a plain mean of averages.
-* PMPM is NULL when there are no members (the original had no guard and would fail).
+* PMPM is NULL when there are no members (the legacy report had no guard and would fail).
 * The no-coverage update keys on population as well, so populations never mix.
 
 Scale design: member months are counted per member first (a map-side-combined

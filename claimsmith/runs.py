@@ -322,7 +322,7 @@ def _backfill(spark: SparkSession, tables_dir: str, p) -> DataFrame:
 
 
 def received_date_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original backfill: fails without writing when a chosen date is malformed."""
+    """The legacy-compatible backfill: fails without writing when a chosen date is malformed."""
     return _backfill(spark, tables_dir, STANDARD_BACKFILL)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimsmith.params import BackfillParams
 from claimsmith.plans.backfill import (
-    CORRECTED_CLASSES, ORIGINAL_CLASSES, _chains, malformed_candidates, received_date_candidates,
+    CORRECTED_CLASSES, LEGACY_CLASSES, _chains, malformed_candidates, received_date_candidates,
 )
 from claimsmith.sources.schemas import LEGACY_RECEIVED, QUARANTINE
 from claimsmith.streaming.runner import (
@@ -38,7 +38,7 @@ def backfill_query(spark: SparkSession, legacy_feed: str, license: DataFrame,
     legacy = read_feed(spark, legacy_feed, LEGACY_RECEIVED, files_per_trigger)
     landed_path, fills_path = paths.output("legacy_landed"), paths.output("fills")
     quarantine_path = paths.output("quarantine")
-    classes = CORRECTED_CLASSES if p.all_classes else ORIGINAL_CLASSES
+    classes = CORRECTED_CLASSES if p.all_classes else LEGACY_CLASSES
     chains = _chains(license, license_class, agent, identity_alias, p.jurisdiction_id, classes) \
         .select("license_id", "lookup_key")
 
