@@ -27,15 +27,33 @@ SCALE_SETTINGS = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partitions_for(shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                   minimum: int = 200) -> int:
+    """Shuffle partitions for a job that shuffles about ``shuffle_bytes``: enough for
+    partitions of ``target_bytes``. Adaptive execution only merges partitions (and splits
+    skewed ones), so the count must start at least this high."""
+    return max(minimum, -(-int(shuffle_bytes) // int(target_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "claimsmith",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+                  extra: dict[str, str] | None = None,
+                  shuffle_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``shuffle_bytes``, the largest shuffle expected (about the size of the claim and line
+    columns read), sets the shuffle partition count when ``shuffle_partitions`` is not given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in SCALE_SETTINGS.items():
         builder = builder.config(key, value)
+    if not shuffle_partitions and shuffle_bytes:
+        shuffle_partitions = partitions_for(shuffle_bytes)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
@@ -94,5 +112,5 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["SCALE_SETTINGS", "build_session", "shared_dir", "ensure_checkpoint_dir",
+__all__ = ["SCALE_SETTINGS", "TARGET_PARTITION_BYTES", "partitions_for", "build_session", "shared_dir", "ensure_checkpoint_dir",
            "location", "fresh_location", "path_exists", "local_path"]
