@@ -107,10 +107,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(hadoop_path)]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by plain Python."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
 __all__ = ["SCALE_SETTINGS", "TARGET_PARTITION_BYTES", "partitions_for", "build_session", "shared_dir", "ensure_checkpoint_dir",
-           "location", "fresh_location", "path_exists", "local_path"]
+           "location", "fresh_location", "path_exists", "child_names", "local_path"]
