@@ -13,7 +13,8 @@ The package is a set of DataFrame transformations:
   received-date backfill, with their stages and variants.
 * ``claimsmith.streaming`` incremental versions of the jobs on Structured Streaming.
 * ``claimsmith.runs``      ready-to-run jobs over a folder of Parquet tables with the
-  standard reporting parameters.
+  standard reporting parameters; ``python -m claimsmith`` runs one of them from the
+  command line.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
