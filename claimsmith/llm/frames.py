@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.session import ensure_checkpoint_dir
@@ -25,3 +25,9 @@ def small_side(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> D
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """A document's fold, 0 to ``folds - 1``: the CRC-32 of its id as text, so that it stays the
+    same whatever else is in the table."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
