@@ -17,10 +17,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a saved table for broadcast if its counted rows take at most ``limit`` bytes;
-    otherwise leave the join to Spark."""
-    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+def small_side(df: DataFrame, row_bytes: int | Column, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a saved table for broadcast if its rows, of ``row_bytes`` each, take at most ``limit``
+    bytes together; otherwise leave the join to Spark."""
+    each = row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes)
+    return F.broadcast(df) if (df.agg(F.sum(each)).first()[0] or 0) <= limit else df
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -136,6 +136,14 @@ def window_hashes(words: np.ndarray, size: int, which: int = 0) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * down[:len(words) - size + 1])
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
+    """A hash for each run of word hashes ``starts[i]`` to ``ends[i] - 1``, of any length."""
+    up, down = _WINDOW_POWERS[which].upto(max(1 << 16, len(words) + 1))
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[:len(words)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def in_one_text(first: np.ndarray, size: int) -> np.ndarray:
     """The starts of the windows of ``size`` words that lie within one text."""
     n = int(first[-1])
