@@ -7,6 +7,7 @@ only a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -89,6 +90,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Let local Python workers import this package when it is not installed. On a cluster it
+    ships with ``--py-files``, and this path means nothing there."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [x for x in environment.get("PYTHONPATH", "").split(os.pathsep) if x]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def location(spark: SparkSession, *parts: str) -> str:
     """A stable path under the shared folder, e.g. ``location(spark, "warehouse", "t")``."""
     return "/".join([shared_dir(spark), "claimsmith", *parts])
@@ -122,5 +133,5 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["SCALE_SETTINGS", "TARGET_PARTITION_BYTES", "partitions_for", "build_session", "shared_dir", "ensure_checkpoint_dir",
+__all__ = ["SCALE_SETTINGS", "TARGET_PARTITION_BYTES", "partitions_for", "build_session", "shared_dir", "ensure_checkpoint_dir", "let_workers_import",
            "location", "fresh_location", "path_exists", "child_names", "local_path"]
