@@ -205,6 +205,20 @@ def _find(shared):
     return find
 
 
+def _indexes(benchmark: DataFrame, item_col: str, edits: float, shard_bytes: int) -> Iterator[PassageIndex]:
+    """The index of the benchmark, or one for each shard of it."""
+    items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col("text")).where("text is not null")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = -(-size // shard_bytes)
+    for shard in range(shards):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).distinct().collect()
+        split = W.split(pa.array([r.text for r in rows], pa.string()))
+        hashes = split.hashes(lower=True)
+        usable = [(hashes[a:b], r.id) for r, a, b in zip(rows, split.first, split.first[1:]) if b - a >= MIN_WORDS]
+        if usable:
+            yield PassageIndex([x for x, _ in usable], [i for _, i in usable], edits)
+
+
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text", item_col: str = "item_id", edits: float = 0.2,
                           shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -219,24 +233,26 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col("text")).where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, found = -(-size // shard_bytes), []
-    for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).distinct().collect()
-        split = W.split(pa.array([r.text for r in rows], pa.string()))
-        hashes = split.hashes(lower=True)
-        usable = [(hashes[a:b], r.id) for r, a, b in zip(rows, split.first, split.first[1:])
-                  if b - a >= MIN_WORDS]
-        if usable:
-            index = PassageIndex([x for x, _ in usable], [i for _, i in usable], edits)
-            found.append(docs.mapInArrow(
-                _find(spark.sparkContext.broadcast(index)),
-                "id long, item_id long, item_words long, edits long, last_word long"))
-    if not found:
-        return spark.createDataFrame(
-            [], f"{id_col} long, item_id long, item_words long, edits long, last_word long")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
+    schema = "id long, item_id long, item_words long, edits long, last_word long"
+    out = spark.createDataFrame([], schema)
+    for index in _indexes(benchmark, item_col, edits, shard_bytes):
+        out = out.unionByName(docs.mapInArrow(_find(spark.sparkContext.broadcast(index)), schema))
     return out.withColumnRenamed("id", id_col)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                      edits: float = 0.2, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Return the rows of ``docs`` that hold no passage of the benchmark, as they are, all columns
+    included; see ``contaminated_passages``."""
+    def clean(shared):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in W.slices(batch, text_col):
+                    stays = np.ones(rows.num_rows, dtype=bool)
+                    stays[[text for text, *_ in shared.value.passages(W.split(rows.column(text_col)))]] = False
+                    yield rows.filter(pa.array(stays))
+        return keep
+
+    for index in _indexes(benchmark, item_col, edits, shard_bytes):
+        docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(index)), docs.schema)
+    return docs

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.session import ensure_checkpoint_dir
+from claimsmith.session import ensure_checkpoint_dir, let_workers_import
 
 BROADCAST_BYTES = 64 << 20
 
@@ -25,6 +25,8 @@ def small_side(df: DataFrame, row_bytes: int | Column, limit: int = BROADCAST_BY
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Scan an input table, and let local Python workers import the package."""
+    let_workers_import(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -92,10 +92,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def _texts(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     for batch in batches:
-        for rows in W.slices(batch, size=_SLICE):
-            yield rows, [t or "" for t in rows.column("text").to_pylist()]
+        for rows in W.slices(batch, text_col, _SLICE):
+            yield rows, [t or "" for t in rows.column(text_col).to_pylist()]
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,23 +138,21 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
     return dict(sorted(total.items()))
 
 
-def _compare(shared):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, prototypes = shared.value
-        for rows, texts in _texts(batches):
-            vectors, has_letter = profiles(texts)
-            if len(names):
-                cosines = _unit(vectors) @ prototypes.T
-                best = cosines.argmax(axis=1)
-                score = np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0.0)
-                lang = np.where(has_letter, names[best], UNKNOWN)
-            else:
-                lang, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-            kept = [c for c in rows.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in kept), pa.array(lang.tolist(), pa.string()),
-                 pa.array(score.astype(np.float64))], [*kept, "lang_pred", "score"])
-    return compare
+class Identifier:
+    """Compares texts with the prototypes of languages."""
+
+    def __init__(self, prototypes: dict[str, np.ndarray]):
+        self.names = np.array(list(prototypes), dtype=object)
+        self.matrix = _unit(np.stack(list(prototypes.values()))).astype(np.float32) if prototypes else None
+
+    def identify(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The language of each text and its cosine."""
+        if self.matrix is None:
+            return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+        vectors, has_letter = profiles(texts)
+        cosines = _unit(vectors) @ self.matrix.T
+        return (np.where(has_letter, self.names[cosines.argmax(axis=1)], UNKNOWN),
+                np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0.0).astype(np.float64))
 
 
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id",
@@ -166,11 +164,28 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_co
     prototypes. Of languages with equal cosines, the first in alphabetical order wins. Ids may be
     null or repeated; other columns are not looked at.
     """
-    names = np.array(list(prototypes), dtype=object)
-    matrix = _unit(np.stack(list(prototypes.values()))) if prototypes else np.zeros((0, DIMENSIONS))
-    shared = docs.sparkSession.sparkContext.broadcast((names, matrix.astype(np.float32)))
+    shared = docs.sparkSession.sparkContext.broadcast(Identifier(prototypes))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(_compare(shared), f"id {kind}, lang_pred string, score double") \
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in _texts(batches):
+            lang, score = shared.value.identify(texts)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), pa.array(lang.tolist(), pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
+
+    return docs.mapInArrow(identify, f"id {docs.schema['id'].dataType.simpleString()}, lang_pred string, score double") \
         .withColumnRenamed("id", id_col)
 
+
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text",
+                    languages: set[str] | None = None) -> DataFrame:
+    """Return the rows of ``docs`` whose text has one of ``languages`` or, by default, any language
+    at all: texts that are null or without a letter go. Rows stay as they are, all columns included."""
+    shared = docs.sparkSession.sparkContext.broadcast(Identifier(prototypes))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in _texts(batches, text_col):
+            lang, _ = shared.value.identify(texts)
+            yield rows.filter(pa.array([x != UNKNOWN and (languages is None or x in languages) for x in lang]))
+
+    return docs.mapInArrow(keep, docs.schema)

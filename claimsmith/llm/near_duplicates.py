@@ -8,8 +8,8 @@ least ``threshold`` percent, which is always confirmed on the full sets.
    copies; only one of each goes on.
 2. Signatures are cut into 10 chunks of 5 values. If two differ in at most 19 values, some chunk
    differs in at most one, so the five keys that each leave one value of a chunk out meet in at
-   least one bucket. Pairs at 85 % similarity differ in 7.5 values on average and in over 19
-   about once in 100,000 pairs.
+   least one bucket. Pairs at 85 % similarity differ in 7.5 values on average; fewer than one in a
+   million of them misses all buckets, and two in a million at 80 %.
 3. Documents that share buckets form clusters; a bucket only names its least member to the
    others, so a bucket of any size makes as many rows as it has members.
 4. The sets of a cluster meet in one task, or in one task for each pair of its blocks when it is

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimsmith.llm import words as W
 
 BUCKETS, SIZE, FORMS = 1 << 15, 48, 512
-HIDDEN, PASSES, BATCH, RATE = 32, 60, 128, 0.003
+HIDDEN, PASSES, BATCH, RATE = 32, 30, 128, 0.003
 SAMPLE_TEXTS, SAMPLE_BYTES = 8000, 1 << 16
 _PART = 1 << 17
 
