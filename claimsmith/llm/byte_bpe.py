@@ -139,17 +139,34 @@ class PairTable:
         return out
 
 
-class ByteBPE:
-    """Encodes texts into token ids and decodes ids into bytes."""
+class Decoder:
+    """Decodes token ids into bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.table = PairTable(ranks)
-        self.bytes_ = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.large_binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; an id without a token is an error."""
+        flat = self.tokens.take(ids.flatten())
+        _, offsets, data = flat.buffers()
+        if not len(flat):
+            return pa.array([b""] * len(ids), pa.binary())
+        places = np.frombuffer(offsets, np.int64)[flat.offset:flat.offset + len(flat) + 1]
+        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(places[ends].astype(np.int64)), data]) \
+            .cast(pa.binary())
+
+
+class Encoder:
+    """Encodes texts into token ids."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.table = PairTable(ranks)
+        self.bytes_ = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.known = np.empty(0, dtype=np.uint64)  # sorted hashes of pieces
         self.places = np.empty((2, 0), dtype=np.int64)  # where their ids start, and how many
         self.ids = np.empty(0, dtype=np.int32)
@@ -252,24 +269,6 @@ class ByteBPE:
         ids = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
         return pa.ListArray.from_arrays(pa.array(ends[pieces.first], pa.int32()), pa.array(ids))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes of each list of ids; an id without a token is an error."""
-        flat = self.tokens.take(ids.flatten())
-        _, offsets, data = flat.buffers()
-        if not len(flat):
-            return pa.array([b""] * len(ids), pa.binary())
-        places = np.frombuffer(offsets, np.int64)[flat.offset:flat.offset + len(flat) + 1]
-        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(places[ends].astype(np.int64)), data]) \
-            .cast(pa.binary())
-
-
-def _per_task(shared) -> ByteBPE:
-    """The encoder of this task, made from the ranks sent to it."""
-    if not hasattr(shared, "encoder"):
-        shared.encoder = ByteBPE(shared.value)
-    return shared.encoder
-
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``(id_col, token_ids)``: the tokens of every whole text, none for a null or empty
@@ -279,10 +278,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _per_task(shared)
+        if not hasattr(shared, "encoder"):  # kept by the worker from task to task
+            shared.encoder = Encoder(shared.value)
         for batch in batches:
-            for rows in W.slices(batch):
-                ids = encoder.encode(rows.column("text"))
+            for rows in W.slices(batch, size=1 << 21):
+                ids = shared.encoder.encode(rows.column("text"))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), ids], ["id", "token_ids"])
 
     return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, token_ids array<int>") \
@@ -296,7 +296,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str =
     encoded = encoded.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _per_task(shared)
+        decoder = Decoder(shared.value)
         for batch in batches:
             out = decoder.decode(batch.column(ids_col))
             yield pa.RecordBatch.from_arrays([*batch.columns, out], [*batch.schema.names, "decoded"])
