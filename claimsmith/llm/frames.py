@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.session import ensure_checkpoint_dir, let_workers_import
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 
 def saved(df: DataFrame) -> DataFrame:

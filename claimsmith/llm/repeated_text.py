@@ -156,9 +156,9 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
                  .agg(F.sum("n").alias("n")).where("n > 1").select("cell"))
     listed = docs.mapInArrow(_list_stretches, "id long, key long, anchor long, cell0 long, cell1 long, "
                                               "whole1 long, whole2 int, start int, n int")
-    full = small_side(full, 16)
     for row in range(DEPTH):
-        listed = listed.join(full.select(F.col("cell").alias(f"cell{row}")), f"cell{row}", "left_semi")
+        in_row = full.where(F.shiftright("cell", WIDTH_BITS) == row).select(F.col("cell").alias(f"cell{row}"))
+        listed = listed.join(small_side(in_row, 16), f"cell{row}", "left_semi")
     listed = saved(listed.drop("cell0", "cell1"))
 
     whole = ["anchor", "whole1", "whole2"]
