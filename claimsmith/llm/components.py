@@ -8,38 +8,30 @@ from pyspark.sql import functions as F
 from claimsmith.llm.frames import saved
 
 
-def _towards_least(pairs: DataFrame) -> DataFrame:
-    """For each ``a``, the least of itself and its partners ``b``."""
-    return saved(pairs.groupBy("a").agg(F.min("b").alias("least"))
-                 .select("a", F.least("a", "least").alias("least")))
-
-
-def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Return ``(id, component)`` for every id in ``links`` (two columns of ids, in either
-    direction, repeats allowed); ``component`` is the least id reachable.
+    direction, repeats allowed; links of an id with itself don't count); ``component`` is the least
+    id reachable.
 
-    Each round links the larger partners of every id to its least partner, then the smaller
-    ones, until every component is a star around its least id. The number of rounds grows
-    with the logarithm of the longest chain. No id's partners are ever gathered in one place.
+    Each round merges every id into the least of itself and its partners, and goes on with the links
+    between what is left. Only ids without a smaller partner are left, at most half of them, so the
+    rounds grow with the logarithm of the ids and each is smaller than the one before. No id's
+    partners are ever gathered in one place.
     """
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")) \
-        .where("a <> b").distinct()
-    links = saved(links)
-    before = None
-    for _ in range(max_rounds):
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = both.where("b > a").join(_towards_least(both), "a") \
-            .select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = saved(larger.distinct())
-        least = _towards_least(larger)
-        smaller = larger.join(least, "a").where("b <> least") \
-            .select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = saved(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component")) \
-                .unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component"))
-                             .distinct())
-        before = now
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
+    links = saved(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    merges = []
+    while not links.isEmpty():
+        into = saved(links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("into")))
+        merges.append(into)
+        links = links.join(into, "a").select(F.col("into").alias("x"), F.col("b").alias("a")) \
+            .join(into, "a").select(F.col("x").alias("a"), F.col("into").alias("b")).where("a <> b").distinct()
+        links = saved(links)
+    if not merges:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    found = merges.pop().select(F.col("a").alias("id"), F.col("into").alias("component"))
+    while merges:  # ids merged earlier follow where their partner went later
+        found = merges.pop().join(found.withColumnRenamed("id", "into"), "into", "left") \
+            .select(F.col("a").alias("id"), F.coalesce("component", "into").alias("component"))
+    return found

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.session import ensure_checkpoint_dir, let_workers_import
+from claimsmith.session import fresh_location, let_workers_import
 
 BROADCAST_BYTES = 32 << 20
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder, so that later steps
-    neither repeat its work nor depend on any executor's disk."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once, write it to a new place in the shared folder and read it from there, so
+    that later steps neither repeat its work nor depend on any executor's disk."""
+    path = fresh_location(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, row_bytes: int | Column, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -139,7 +139,8 @@ def _indicators(features: list[str]) -> np.ndarray:
 
 def fit_span_model(counts: list[tuple[str, str, int]], rounds: int = 50) -> SpanModel:
     """Fit on ``(votes, features, count)`` rows. Starts from labelers that are right in 4 of 5 cases;
-    as many made-up votes of that kind steady the estimates where data are few."""
+    as many made-up votes of that kind steady the estimates where data are few. Before any vote, a
+    token is never taken to be likelier a credential than not."""
     votes = np.array([[{"1": 1.0, "0": 0.0, "-": np.nan}[v] for v in c[0]] for c in counts]).reshape(-1, len(LABELERS))
     n = np.array([c[2] for c in counts], dtype=float)
     says, yes = ~np.isnan(votes), np.nan_to_num(votes)
@@ -152,7 +153,7 @@ def fit_span_model(counts: list[tuple[str, str, int]], rounds: int = 50) -> Span
         hits, misses = (n * likely)[:, None] * says, (n * (1 - likely))[:, None] * says
         right = np.clip(((hits * yes).sum(0) + 8) / (hits.sum(0) + 10), 0.5, 0.999)
         wrong = np.clip(((misses * yes).sum(0) + 2) / (misses.sum(0) + 10), 0.001, 0.5)
-        share = float(np.clip(((n * likely).sum() + 5) / (n.sum() + 10), 0.01, 0.99))
+        share = float(np.clip(((n * likely).sum() + 5) / (n.sum() + 10), 0.01, 0.5))
     x = _indicators([c[1] for c in counts]) if counts else np.zeros((0, 1 + 4 * 7))
     weights, scale = np.zeros(x.shape[1]), n / max(1.0, n.sum())
     for _ in range(40 if len(n) else 0):  # Newton steps of ridge-penalised logistic regression
