@@ -90,7 +90,7 @@ def _votes(token: str, before: str) -> str:
         "1" if _CREDENTIAL.fullmatch(token) else "0",
         "1" if _NAMES.search(before) else "-",
         "1" if _ASSIGNED.search(before) else "0" if before[-1:].isalnum() or before[-1:] == "/" else "-",
-        "1" if turns >= 5 else "0" if turns <= 2 else "-"))
+        "1" if turns >= 5 else "0" if turns == 2 else "-"))
 
 
 def _features(token: str, before: str) -> str:
