@@ -12,6 +12,7 @@ The package is a set of DataFrame transformations:
   pharmacy-to-professional look-back check, the licence-class migration and the
   received-date backfill, with their stages and variants.
 * ``claimsmith.streaming`` incremental versions of the jobs on Structured Streaming.
+* ``claimsmith.llm``       optional: operators that prepare text corpora for model training.
 * ``claimsmith.runs``      ready-to-run jobs over a folder of Parquet tables with the
   standard reporting parameters; ``python -m claimsmith`` runs one of them from the
   command line.

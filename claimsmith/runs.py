@@ -93,9 +93,10 @@ def _claim_snapshot(spark: SparkSession, tables_dir: str, variant: str, fresh: b
     table = _CLAIM_TABLES[variant]
     compute = _claim_metrics_of(t, p, variant)
     ns = reporting.dataset_namespace(tables_dir)
+    inputs = reporting.input_identity(spark, tables_dir)
     if fresh:
-        return reporting.store_snapshot(spark, compute(), table, p, ns)
-    return reporting.claim_snapshot(spark, table, p, ns, compute)
+        return reporting.store_snapshot(spark, compute(), table, p, ns, inputs)
+    return reporting.claim_snapshot(spark, table, p, ns, inputs, compute)
 
 
 def claim_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,10 +128,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [str(st.getPath().getName()) for st in fs.listStatus(hadoop_path)]
 
 
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and change time of every file at or under ``path``, in order of name."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(hadoop_path, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((str(f.getPath()), int(f.getLen()), int(f.getModificationTime())))
+    return sorted(found)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by plain Python."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
 __all__ = ["SCALE_SETTINGS", "TARGET_PARTITION_BYTES", "partitions_for", "build_session", "shared_dir", "ensure_checkpoint_dir", "let_workers_import",
-           "location", "fresh_location", "path_exists", "child_names", "local_path"]
+           "location", "fresh_location", "path_exists", "child_names", "file_listing",
+           "local_path"]

@@ -2,9 +2,8 @@
 
 Parquet has no in-place update, so every change is one of three writes:
 
-* ``write_snapshot``: replace the partitions of a partitioned table that this result covers
-  (dynamic partition overwrite). Other partitions are untouched, and a rerun after a stop
-  replaces whatever the stopped run left, so each partition holds exactly one snapshot.
+* ``write_snapshot``: write a complete result, partitioned, to a new location. Whoever needs it
+  learns the location only once the write is complete.
 * ``append``: add rows to an append-only table, such as a run log.
 * ``write_state``: write a new state of a table to a fresh location. Overwriting a path
   that the plan itself reads deletes the input before it is read, so never do that.
@@ -19,11 +18,8 @@ from claimsmith.session import fresh_location, path_exists
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: str = "population_id") -> None:
-    """Replace the ``partition_by`` partitions present in ``df`` at ``path``."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by)
-       .parquet(path))
+    """Write ``df`` to the new folder ``path``, one partition for each ``partition_by``."""
+    df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
