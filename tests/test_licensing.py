@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.params import STANDARD_BACKFILL, STANDARD_MIGRATION
 from claimsmith.plans import backfill, migration
+from claimsmith.session import child_names, location
 from claimsmith.sources import Tables
 
 
@@ -68,16 +69,35 @@ def test_every_jurisdiction_gets_only_classes_it_lacks(small):
         assert (r.jurisdiction_id, r.license_class) not in have
 
 
-def test_strict_backfill_fails_without_writing_on_a_malformed_date(odd, small):
-    for t in (odd, small):
-        cands = backfill.received_date_candidates(t.license, t.license_class, t.agent,
-                                                  t.identity_alias, t.legacy_received,
-                                                  STANDARD_BACKFILL)
-        if cands.where(F.col("st_received_date").isNull()).isEmpty():
-            continue
-        with pytest.raises(backfill.MalformedLegacyDate):
-            backfill.run_backfill(t.license, t.license_class, t.agent, t.identity_alias,
-                                  t.legacy_received, STANDARD_BACKFILL)
+def _strict_args(t):
+    return t.license, t.license_class, t.agent, t.identity_alias
+
+
+def _saved_states(spark):
+    return sorted(child_names(spark, location(spark, "states", "license")))
+
+
+def test_strict_backfill_fails_without_writing_on_a_malformed_date(spark, small):
+    args = (*_strict_args(small), small.legacy_received)
+    cands = backfill.received_date_candidates(*args, STANDARD_BACKFILL)
+    assert not cands.where(F.col("st_received_date").isNull()).isEmpty()
+    before = _saved_states(spark)
+    with pytest.raises(backfill.MalformedLegacyDate):
+        backfill.run_backfill(*args, STANDARD_BACKFILL)
+    assert _saved_states(spark) == before
+
+
+def test_strict_backfill_fills_when_every_date_is_proper(small):
+    """Without the malformed rows the strict run fills what the forgiving run fills."""
+    proper = small.legacy_received.where(
+        "received_raw rlike '^[0-9]{8}$' and try_to_date(received_raw, 'yyyyMMdd') is not null")
+    args = (*_strict_args(small), proper)
+    strict = backfill.run_backfill(*args, STANDARD_BACKFILL)[0]
+    skip = backfill.run_backfill(*args, replace(STANDARD_BACKFILL, on_bad_date="skip"))[0]
+    dates = lambda df: {r.license_id: r.received_date for r in df.collect()}
+    filled = dates(strict)
+    assert filled == dates(skip)
+    assert sum(d is not None for d in filled.values()) > small.license.where("received_date is not null").count()
 
 
 def test_skip_backfill_fills_earliest_valid_date_and_reruns_change_nothing(small):

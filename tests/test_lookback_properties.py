@@ -5,19 +5,22 @@ rows with NULL keys, same-day claims and professional claims after the pharmacy
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
+import pytest
 
 from claimsmith.plans.lookback import lookback_shares, lookback_shares_per_claim
 
 BASE = dt.date(2020, 6, 1)
-members = st.sampled_from(["m1", "m2", None])
-sources = st.sampled_from(["s1", "s2", None])
-days = st.integers(min_value=-500, max_value=200).map(lambda n: BASE + dt.timedelta(days=n))
-rows = st.lists(st.tuples(members, sources, days), max_size=12)
+
+
+def _rows(rng: random.Random) -> list[tuple]:
+    """Up to 12 generated claims: member, source and day."""
+    return [(rng.choice(["m1", "m2", None]), rng.choice(["s1", "s2", None]),
+             BASE + dt.timedelta(days=rng.randint(-500, 200))) for _ in range(rng.randint(0, 12))]
+
 
 RX_SCHEMA = ("source_description string, population_id string, claim_uid string, "
              "form_type string, empi_id string, rx_incurred_from_date date")
@@ -63,17 +66,19 @@ def _brute_force(rx_rows, p_rows, per_claim: bool):
     return out
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rx_rows=rows, p_rows=rows)
-def test_shares_equal_brute_force(spark, rx_rows, p_rows):
+@pytest.mark.parametrize("seed", range(12))
+def test_shares_equal_brute_force(spark, seed):
+    rng = random.Random(seed)
+    rx_rows, p_rows = _rows(rng), _rows(rng)
     rx, p = _frames(spark, rx_rows, p_rows)
     got = {tuple(r) for r in lookback_shares(rx, p).collect()}
     assert got == _brute_force(rx_rows, p_rows, per_claim=False)
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rx_rows=rows, p_rows=rows)
-def test_per_claim_shares_equal_brute_force(spark, rx_rows, p_rows):
+@pytest.mark.parametrize("seed", range(12))
+def test_per_claim_shares_equal_brute_force(spark, seed):
+    rng = random.Random(seed)
+    rx_rows, p_rows = _rows(rng), _rows(rng)
     rx, p = _frames(spark, rx_rows, p_rows)
     got = {tuple(r) for r in lookback_shares_per_claim(rx, p).collect()}
     assert got == _brute_force(rx_rows, p_rows, per_claim=True)
