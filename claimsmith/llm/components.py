@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     partners are ever gathered in one place.
     """
     a, b = links.columns
-    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
-    links = saved(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    both = F.array(F.struct(F.col(a).alias("a"), F.col(b).alias("b")), F.struct(F.col(b).alias("a"), F.col(a).alias("b")))
+    links = saved(links.select(F.explode(both).alias("link")).select("link.*").where("a <> b").distinct())
     merges = []
     while not links.isEmpty():
         into = saved(links.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("into")))
