@@ -28,7 +28,8 @@ SYMBOLS = 128
 UNKNOWN = "und"
 PER_LANGUAGE = 2000
 MAX_LANGUAGES = 2000
-_SLICE = 1 << 21
+_SLICE = 1 << 19
+_RUNS = 1 << 13  # distinct letter runs bound at a time: texts in large scripts have very many
 
 
 @functools.cache
@@ -47,7 +48,7 @@ def _symbols() -> np.ndarray:
 def _letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The letters' sign vectors, rotated twice, once and not at all."""
     signs = np.random.Generator(np.random.PCG64(17)).integers(0, 2, (SYMBOLS, DIMENSIONS), dtype=np.int8)
-    signs = (2 * signs - 1).astype(np.float32)
+    signs = 2 * signs - 1
     return np.roll(signs, 2, axis=1), np.roll(signs, 1, axis=1), signs
 
 
@@ -75,16 +76,20 @@ def profiles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     distinct = np.flatnonzero(seen)
     place = np.empty(SYMBOLS ** 3, dtype=np.int32)
     place[distinct] = np.arange(len(distinct))
-    a, b, c = distinct // SYMBOLS ** 2, distinct // SYMBOLS % SYMBOLS, distinct % SYMBOLS
-    rows = max(1, (1 << 22) // max(1, len(distinct)))
-    bound = first[a] * second[b] * third[c]
-    begins = np.searchsorted(text_of, np.arange(len(texts) + 1))
-    for i in range(0, len(texts), rows):
-        j = min(len(texts), i + rows)
-        some = slice(begins[i], begins[j])
-        counts = np.bincount((text_of[some] - i) * len(distinct) + place[runs[some]],
-                             minlength=(j - i) * len(distinct)).astype(np.float32)
-        out[i:j] = counts.reshape(j - i, -1) @ bound
+    places = place[runs]
+    for low in range(0, len(distinct), _RUNS):
+        some = distinct[low:low + _RUNS]
+        bound = (first[some // SYMBOLS ** 2] * second[some // SYMBOLS % SYMBOLS]
+                 * third[some % SYMBOLS]).astype(np.float32)
+        here = (places >= low) & (places < low + len(some))
+        column, row = places[here] - low, text_of[here]
+        begins = np.searchsorted(row, np.arange(len(texts) + 1))
+        step = max(1, (1 << 21) // len(some))
+        for i in range(0, len(texts), step):
+            j = min(len(texts), i + step)
+            part = slice(begins[i], begins[j])
+            counts = np.bincount((row[part] - i) * len(some) + column[part], minlength=(j - i) * len(some))
+            out[i:j] += counts.reshape(j - i, -1).astype(np.float32) @ bound
     return out, has_letter
 
 

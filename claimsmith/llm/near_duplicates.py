@@ -33,7 +33,7 @@ from claimsmith.llm.frames import saved, small_side
 
 WORDS = 5
 CHUNKS, CHUNK = 10, 5
-BLOCK_SHINGLES, BLOCK_DOCS = 1 << 21, 4000
+BLOCK_SHINGLES, BLOCK_DOCS = 1 << 20, 2000
 
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(
     0, 2**31, CHUNKS * CHUNK, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
