@@ -90,14 +90,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
+# Python workers live on between tasks. With these, buffers of a megabyte or more go back to the
+# system once freed, so that a worker does not hold on to the most it ever used.
+WORKER_MEMORY = {
+    "MALLOC_MMAP_THRESHOLD_": str(1 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(1 << 20),
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
+
+
 def let_workers_import(spark: SparkSession) -> None:
-    """Let local Python workers import this package when it is not installed. On a cluster it
-    ships with ``--py-files``, and this path means nothing there."""
+    """Let local Python workers import this package when it is not installed, and give freed
+    memory back. On a cluster the package ships with ``--py-files``; this path means nothing there."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     environment = spark.sparkContext.environment
     paths = [x for x in environment.get("PYTHONPATH", "").split(os.pathsep) if x]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
+    for name, value in WORKER_MEMORY.items():
+        environment.setdefault(name, value)
 
 
 def location(spark: SparkSession, *parts: str) -> str:
