@@ -304,18 +304,23 @@ def claim_metrics_approx_counts(claims: DataFrame, lines: DataFrame, mm: DataFra
                  .cast("decimal(38,2)").alias("hdr_ttl_paid")))
 
 
-def unenrolled_claims(claims: DataFrame, mm: DataFrame, p: ReportParams) -> DataFrame:
-    """In-scope claim rows that found no matching enrolment."""
-    m = claim_enrollment_match(claims, mm, p)
+def unenrolled_claim_rows(claims: DataFrame, mm: DataFrame, p: ReportParams) -> DataFrame:
+    """In-scope claim rows that found no matching enrolment, with every column kept."""
+    m = match_enrollment(claims, eligible_member_month_rows(mm, p))
     first = p.begin.year * 10000 + p.begin.month * 100 + 1
     last = p.end.year * 10000 + p.end.month * 100 + 1
-    cond = ((F.col("member_enrolled_ind") == 0)
-            & _population("population_id", p.population_id)
-            & in_list("source_description", p.sources)
-            & F.col("form_type").isin("I", "P", "Rx")
-            & F.col("incurred_from_month_id").between(first, last))
-    return m.where(cond).select("claim_uid", "claim_id", "population_id", "source_description",
-                                "empi_id", "form_type", "incurred_from_month_id")
+    return m.where((F.col("member_enrolled_ind") == 0)
+                   & _population("population_id", p.population_id)
+                   & in_list("source_description", p.sources)
+                   & F.col("form_type").isin("I", "P", "Rx")
+                   & F.col("incurred_from_month_id").between(first, last))
+
+
+def unenrolled_claims(claims: DataFrame, mm: DataFrame, p: ReportParams) -> DataFrame:
+    """In-scope claim rows that found no matching enrolment."""
+    return unenrolled_claim_rows(claims, mm, p).select(
+        "claim_uid", "claim_id", "population_id", "source_description", "empi_id", "form_type",
+        "incurred_from_month_id")
 
 
 def claim_header_line_reconciliation(claims: DataFrame, lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsmith.params import (
     STANDARD_BACKFILL, STANDARD_LOOKBACK, STANDARD_MIGRATION, STANDARD_REPORT, ReportParams,
 )
-from claimsmith.plans import backfill, claims, lookback, migration, payer, reporting
+from claimsmith.plans import backfill, claims, coverage, lookback, migration, payer, reporting
 from claimsmith.session import location
 from claimsmith.sources import Tables
 
@@ -182,6 +182,24 @@ def payer_metrics_eligible_claims(spark: SparkSession, tables_dir: str) -> DataF
     return _payer_report(spark, tables_dir, "eligible_claims")
 
 
+# --- coverage ----------------------------------------------------------------------------
+
+
+def member_coverage_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.member_coverage_spans(Tables(spark, tables_dir).di_pr_member_months, P)
+
+
+def payer_utilization_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return coverage.payer_utilization_rates(t.di_pr_member_months, t.di_f_agg_hosp_adm,
+                                            t.di_f_agg_encounter_detail, P)
+
+
+def unenrolled_claims_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return coverage.unenrolled_claims_by_reason(t.ph_f_claim, t.di_pr_member_months, P)
+
+
 # --- look-back check ---------------------------------------------------------------------
 
 
