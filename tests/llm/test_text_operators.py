@@ -236,3 +236,14 @@ def test_empty_tables_give_empty_results(spark):
     assert contamination.contaminated_passages(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality_model.score_quality(none, quality_model.learn_quality(none, labels)).count() == 0
+
+
+def test_language_profile_of_a_text_with_very_many_letter_runs(monkeypatch):
+    """Letter runs are bound in blocks; a text's profile is the sum of its words' profiles."""
+    # Words made up for the test, of three letters each.
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    words = [a + b + c for a, b, c in zip(letters, letters[7:] + letters[:7], letters[31:] + letters[:31])]
+    whole, _ = languages.profiles([" ".join(words)])
+    assert np.array_equal(whole[0], languages.profiles(words)[0].sum(axis=0))
+    monkeypatch.setattr(languages, "_RUNS", 50)
+    assert np.array_equal(languages.profiles([" ".join(words)])[0], whole)
