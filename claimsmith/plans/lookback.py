@@ -69,11 +69,6 @@ def professional_day_profile(professional: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("day", "n"))).alias("p_days")))
 
 
-def with_profile(rx: DataFrame, professional: DataFrame) -> DataFrame:
-    """Attach each Rx claim's member profile; NULL when the member has no professional claim."""
-    return rx.join(professional_day_profile(professional), MEMBER_KEY, "left")
-
-
 def _prior_days(rx_date: Column) -> Column:
     """Profile entries on or before the Rx date (gap >= 0)."""
     return F.filter(F.col("p_days"), lambda x: x["day"] <= rx_date)
@@ -84,16 +79,22 @@ def lookback_gaps(rx: DataFrame, professional: DataFrame) -> DataFrame:
 
     An Rx claim without any professional claim of its member key gets one row with a NULL
     gap and count 0; one whose professional claims are all later gets no row.
+
+    Gaps are worked out once per member key and Rx day. The claims join them on the day too, so
+    those of one member spread over as many keys as the member has Rx days.
     """
-    rx_date = F.col("rx_incurred_from_date")
+    rx_date, day_key = F.col("rx_incurred_from_date"), [*MEMBER_KEY, "rx_incurred_from_date"]
     gaps = F.transform(_prior_days(rx_date), lambda x: F.struct(
         F.datediff(rx_date, x["day"]).alias("date_diff"), x["n"].alias("p_claim_count")))
     none = F.array(F.struct(F.lit(None).cast("int").alias("date_diff"),
                             F.lit(0).cast("long").alias("p_claim_count")))
-    return (with_profile(rx, professional)
+    days = (rx.select(*day_key).distinct()
+            .join(professional_day_profile(professional), MEMBER_KEY)
+            .select(*day_key, gaps.alias("gaps")))
+    return (rx.join(days, day_key, "left")
             .select("source_description", "population_id", F.col("claim_uid").alias("rx_claim"),
                     "empi_id", "rx_incurred_from_date",
-                    F.explode(F.when(F.col("p_days").isNull(), none).otherwise(gaps)).alias("g"))
+                    F.explode(F.coalesce("gaps", none)).alias("g"))
             .select("source_description", "population_id", "rx_claim", "empi_id",
                     "rx_incurred_from_date", F.col("g.date_diff").alias("date_diff"),
                     F.col("g.p_claim_count").alias("p_claim_count")))
