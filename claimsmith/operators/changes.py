@@ -131,11 +131,6 @@ def _all_partitions_window():
     return Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def stamp_audit(df: DataFrame, changed: Column, values: Mapping[str, object]) -> DataFrame:
-    """Set audit columns (user, time, process tag, ...) on changed rows only."""
-    return update_where(df, changed, values)
-
-
 def preview_changes(before: DataFrame, after: DataFrame, key: list[str],
                     kind: str = "change_kind") -> DataFrame:
     """Rows of ``after`` that are new ('insert') or differ from ``before`` ('update').
