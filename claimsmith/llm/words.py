@@ -155,7 +155,7 @@ def in_one_text(first: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(whole)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows with about ``size`` bytes of text each, so that the
     arrays made from them stay small; a longer text comes alone."""
     if not batch.num_rows:
