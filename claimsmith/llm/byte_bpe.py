@@ -16,11 +16,12 @@ import base64
 import functools
 import heapq
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -270,13 +271,7 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(ends[pieces.first], pa.int32()), pa.array(ids))
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return ``(id_col, token_ids)``: the tokens of every whole text, none for a null or empty
-    one. Special strings in a text are ordinary text. Ids may be null or repeated; other columns
-    are not looked at. The ranks are a vocabulary of bounded size and are sent to the tasks."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
+def _encoding(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not hasattr(shared, "encoder"):  # kept by the worker from task to task
             shared.encoder = Encoder(shared.value)
@@ -284,8 +279,25 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
             for rows in W.slices(batch, size=1 << 21):
                 ids = shared.encoder.encode(rows.column("text"))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), ids], ["id", "token_ids"])
+    return encode
+
 
-    return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, token_ids array<int>") \
+def _decoding(shared: Broadcast, ids_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(shared.value)
+        for batch in batches:
+            out = decoder.decode(batch.column(ids_col))
+            yield pa.RecordBatch.from_arrays([*batch.columns, out], [*batch.schema.names, "decoded"])
+    return decode
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return ``(id_col, token_ids)``: the tokens of every whole text, none for a null or empty
+    one. Special strings in a text are ordinary text. Ids may be null or repeated; other columns
+    are not looked at. The ranks are a vocabulary of bounded size and are sent to the tasks."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return docs.mapInArrow(_encoding(shared), f"id {docs.schema['id'].dataType.simpleString()}, token_ids array<int>") \
         .withColumnRenamed("id", id_col)
 
 
@@ -294,12 +306,16 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str =
     of that name is replaced."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     encoded = encoded.drop("decoded")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
+    return encoded.mapInArrow(_decoding(shared, ids_col), f"{fields}, decoded binary")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(shared.value)
-        for batch in batches:
-            out = decoder.decode(batch.column(ids_col))
-            yield pa.RecordBatch.from_arrays([*batch.columns, out], [*batch.schema.names, "decoded"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded binary")
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker for each task instead
+    of two: ``(id_col, token_ids, decoded)``."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    encode, decode = _encoding(shared), _decoding(shared, "token_ids")
+    return docs.mapInArrow(lambda batches: decode(encode(batches)),
+                           f"id {docs.schema['id'].dataType.simpleString()}, token_ids array<int>, decoded binary") \
+        .withColumnRenamed("id", id_col)

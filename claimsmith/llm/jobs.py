@@ -56,8 +56,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes and decodes every document; digests of the ids and of the decoded bytes."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_BPE_FILE))
-    encoded = byte_bpe.encode_documents(table(spark, tables_dir, "documents"), ranks)
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    return byte_bpe.encode_and_decode(table(spark, tables_dir, "documents"), ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
         _digest(F.col("decoded")).alias("decoded_sha256"))

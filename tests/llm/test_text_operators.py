@@ -160,6 +160,7 @@ def test_byte_bpe_equals_the_library(spark, texts):
     for row in coded.collect():
         text = rows[row.doc_id] or ""
         assert row.token_ids == library.encode_ordinary(text) and bytes(row.decoded) == text.encode()
+    assert sorted(byte_bpe.encode_and_decode(docs, ranks).collect()) == sorted(coded.collect())
 
 
 def test_token_counts_equal_the_library(texts):
