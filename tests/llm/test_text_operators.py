@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from claimsmith.llm import (byte_bpe, chat_format, components, contamination, languages, near_duplicates,
                             personal_data, quality_model, quality_rules, repeated_text, token_counts)
 
@@ -148,6 +149,12 @@ def test_languages_on_held_out_texts(spark, docs):
     assert {r.lang_pred for r in languages.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, "é", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_byte_bpe_equals_the_library(spark, texts):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
