@@ -29,6 +29,7 @@ UNKNOWN = "und"
 PER_LANGUAGE = 2000
 MAX_LANGUAGES = 2000
 _SLICE = 1 << 19
+_TASK_TEXTS = 500  # texts that one task bundles
 _RUNS = 1 << 13  # distinct letter runs bound at a time: texts in large scripts have very many
 
 
@@ -119,20 +120,24 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                      per_language: int = PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """Learn a prototype for each language from about ``per_language`` of its texts (all, if there
-    are fewer), picked by a hash of the text. Rows without text or language are passed over.
+    """Learn a prototype for each language from about ``per_language`` of its distinct texts (all, if
+    there are fewer), picked by a hash of the text. However many copies a text has, it counts once.
+    Rows without text or language are passed over.
 
     Prototypes are small and come to the driver; over ``MAX_LANGUAGES`` distinct labels are an error.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
-        .where("text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
+        .where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count_distinct("hash").alias("n"))
+             .limit(MAX_LANGUAGES + 1).collect()}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"over {MAX_LANGUAGES} distinct languages: is {lang_col} the right column?")
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
-    picked = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)) < share[F.col("lang")])
+    tasks = -(-sum(min(n, per_language) for n in sizes.values()) // _TASK_TEXTS)
+    picked = labelled.where((F.pmod("hash", F.lit(1 << 20)) / float(1 << 20)) < share[F.col("lang")]) \
+        .dropDuplicates(["lang", "hash"]).select("text", "lang").repartition(tasks)
     total: dict[str, np.ndarray] = {}
     parts = saved(picked.mapInArrow(_bundle, "lang string, profile array<float>"))
     merged = parts.select("lang", F.posexplode("profile").alias("i", "v")).groupBy("lang", "i") \

@@ -149,6 +149,14 @@ def test_languages_on_held_out_texts(spark, docs):
     assert {r.lang_pred for r in languages.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_its_language(spark):
+    rows = [("ka lo mi", "aa")] * 300 + [("ter san do", "aa"), ("vi ru pel", "bb")]
+    once = languages.learn_prototypes(spark.createDataFrame(sorted(set(rows)), "text string, lang string"))
+    for few in (2000, 2):  # 2: as many as there are distinct texts, but far fewer than rows
+        got = languages.learn_prototypes(spark.createDataFrame(rows, "text string, lang string"), per_language=few)
+        assert list(got) == ["aa", "bb"] and all(np.allclose(got[x], once[x], atol=1e-5) for x in got)
+
+
 def test_documents_without_any_language_label_stay(spark):
     rows = [(1, "some words", None), (2, "é", None), (3, "12 !", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
