@@ -1,8 +1,9 @@
 """A learned quality score for documents.
 
 * Random indexing gives words their vectors: every word and every word form has a fixed random index
-  vector, and a word's context vector is the sum of the index vectors around it in the training
-  texts. Words are hashed into ``BUCKETS``. Nothing but sums is learned here.
+  vector, and a word's context vector is the sum of the index vectors around it in all documents,
+  labelled or not. Words are hashed into ``BUCKETS``. Nothing but sums is learned here: they are
+  whole numbers, taken up in every partition and then added.
 * A document is pooled into the mean context vector of its words, the mean index vector of their
   forms (capitals, last character, length, whether the word before is the same) and its length.
 * A network of two layers turns that into a probability. It is trained on four fifths of the sample;
@@ -22,14 +23,16 @@ from pyspark.sql import functions as F
 from claimsmith.llm import words as W
 
 BUCKETS, SIZE, FORMS = 1 << 15, 48, 512
+REACH = 2  # words on either side that make a word's context
 HIDDEN, PASSES, BATCH, RATE = 32, 30, 128, 0.003
-SAMPLE_TEXTS, SAMPLE_BYTES = 8000, 1 << 16
+SAMPLE_TEXTS = 8000
 _PART = 1 << 17
 
 _DRAW = np.random.Generator(np.random.PCG64(23))
 _WORD_INDEX = (_DRAW.integers(0, 8, (BUCKETS, SIZE)) == 0) * _DRAW.choice([-1.0, 1.0], (BUCKETS, SIZE))
 _FORM_INDEX = (_DRAW.integers(0, 4, (FORMS, SIZE)) == 0) * _DRAW.choice([-1.0, 1.0], (FORMS, SIZE))
-_WORD_INDEX, _FORM_INDEX = _WORD_INDEX.astype(np.float32), _FORM_INDEX.astype(np.float32)
+_SMALL_WORD_INDEX, _SMALL_FORM_INDEX = _WORD_INDEX.astype(np.int8), _FORM_INDEX.astype(np.int8)  # to add up few
+_FORM_INDEX = _FORM_INDEX.astype(np.float32)
 
 
 def _buckets_and_forms(split: W.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -49,23 +52,53 @@ def _buckets_and_forms(split: W.Words) -> tuple[np.ndarray, np.ndarray]:
             W.mix((form * 4 + np.minimum(length // 4, 3)).astype(np.uint64)).astype(np.int64) % FORMS)
 
 
-def learn_context(texts: pa.Array, reach: int = 2) -> np.ndarray:
-    """The context vectors of all buckets, each of length 1 or, if never seen, 0."""
-    out = np.zeros((BUCKETS, SIZE), dtype=np.float32)
-    for i in range(0, len(texts), 200):
-        split = W.split(texts[i:i + 200])
-        words, forms = _buckets_and_forms(split)
-        text_of, index = split.text_of(), _WORD_INDEX[words] + _FORM_INDEX[forms]
+def context_sums(texts: pa.Array, out: np.ndarray) -> None:
+    """Add the index vectors around each word of the texts to its bucket's row of ``out``."""
+    split = W.split(texts)
+    words, forms = _buckets_and_forms(split)
+    text_of = split.text_of()
+    for begin in range(0, len(words), _PART):  # some words at a time, with those around them
+        low, high = max(0, begin - REACH), min(len(words), begin + _PART + REACH)
+        index, text = _SMALL_WORD_INDEX[words[low:high]] + _SMALL_FORM_INDEX[forms[low:high]], text_of[low:high]
         around = np.zeros_like(index)
-        for d in range(1, reach + 1):
-            near = (text_of[d:] == text_of[:-d])[:, None]
+        for d in range(1, REACH + 1):
+            near = (text[d:] == text[:-d])[:, None]
             around[d:] += near * index[:-d]
             around[:-d] += near * index[d:]
-        order = np.argsort(words, kind="stable")
-        seen, begins = np.unique(words[order], return_index=True)
-        if len(seen):
-            out[seen] += np.add.reduceat(around[order], begins, axis=0)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
+        inner = words[begin:begin + _PART]
+        order = np.argsort(inner, kind="stable")
+        seen, begins = np.unique(inner[order], return_index=True)
+        out[seen] += np.add.reduceat(around[begin - low:][order].astype(np.float32), begins, axis=0)
+
+
+def _unit(sums: np.ndarray) -> np.ndarray:
+    """Context vectors of length 1 or, for buckets never seen, 0."""
+    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)).astype(np.float32)
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The context sums of the buckets seen in the partition."""
+    sums = np.zeros((BUCKETS, SIZE))
+    for batch in batches:
+        for rows in W.slices(batch):
+            context_sums(rows.column("text"), sums)
+    seen = np.flatnonzero(sums.any(axis=1))
+    for some in np.array_split(seen, 8):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(some.astype(np.int32)), *(pa.array(c.astype(np.int64)) for c in sums[some].T)],
+            ["bucket", *(f"s{i}" for i in range(SIZE))])
+
+
+def learn_context(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """The context vectors of all buckets, from every text of ``docs``. The sums of the buckets, some
+    12 MB, come to the driver."""
+    columns = [f"s{i}" for i in range(SIZE)]
+    rows = docs.select(F.col(text_col).alias("text")).where("text is not null") \
+        .mapInArrow(_partial_sums, "bucket int, " + ", ".join(f"{c} long" for c in columns)) \
+        .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+    sums = np.zeros((BUCKETS, SIZE))
+    sums[rows["bucket"].to_numpy()] = np.stack([rows[c].to_numpy() for c in columns], axis=1)
+    return _unit(sums)
 
 
 def pool(texts: pa.Array, context: np.ndarray) -> np.ndarray:
@@ -138,9 +171,16 @@ def _train(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 
 
 def fit_quality_model(texts: pa.Array, labels: np.ndarray) -> QualityModel:
-    """Fit on texts labelled 1 (good) or 0. Without any, every score is 0.5."""
-    context = learn_context(texts)
-    x, y = pool(texts, context), np.asarray(labels, dtype=np.float64)
+    """Fit on texts labelled 1 (good) or 0 alone, their context vectors included."""
+    sums = np.zeros((BUCKETS, SIZE))
+    context_sums(texts, sums)
+    context = _unit(sums)
+    return fit_features(pool(texts, context), labels, context)
+
+
+def fit_features(x: np.ndarray, labels: np.ndarray, context: np.ndarray) -> QualityModel:
+    """Fit on the features of texts labelled 1 (good) or 0. Without any, every score is 0.5."""
+    y = np.asarray(labels, dtype=np.float64)
     if not len(y):
         width = 2 * SIZE + 1
         return QualityModel(context, np.zeros(width), np.ones(width),
@@ -157,17 +197,31 @@ def fit_quality_model(texts: pa.Array, labels: np.ndarray) -> QualityModel:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", sample: int = SAMPLE_TEXTS) -> QualityModel:
-    """Learn from about ``sample`` labelled texts of up to ``SAMPLE_BYTES`` each (all, if there are
-    fewer), picked by a hash. They come to the driver, which takes some 500 MB at the very most.
-    Null labels and texts are passed over."""
+    """Learn context vectors from all of ``docs``, and the network from about ``sample`` labelled texts
+    of any length (all, if there are fewer), picked by a hash. Of these, only the features come to the
+    driver. Null labels and texts are passed over."""
+    context = learn_context(docs, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(context)
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in W.slices(batch):
+                x = pool(rows.column("text"), shared.value)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id"), rows.column("hash"), rows.column("label"),
+                     pa.array([v.tobytes() for v in x], pa.binary())], ["id", "hash", "label", "features"])
+
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
         .where("id is not null and label is not null")
     share = min(1.0, sample / max(1, labelled.count()))
     picked = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
-        .where(F.octet_length("text") <= SAMPLE_BYTES).join(picked, "id").select("id", "text", "label") \
-        .toArrow().sort_by([("id", "ascending"), ("text", "ascending"), ("label", "ascending")])
-    return fit_quality_model(rows["text"].combine_chunks(), rows["label"].to_numpy())
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null") \
+        .join(picked, "id").select("id", F.xxhash64("text").alias("hash"), "label", "text")
+    rows = texts.mapInArrow(features, f"id {texts.schema['id'].dataType.simpleString()}, hash long, label int, "
+                            "features binary") \
+        .toArrow().sort_by([("id", "ascending"), ("hash", "ascending"), ("label", "ascending")])
+    x = np.frombuffer(b"".join(rows["features"].to_pylist()), dtype=np.float32).reshape(-1, 2 * SIZE + 1)
+    return fit_features(x, rows["label"].to_numpy(), context)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -201,6 +201,20 @@ def test_quality_model_on_held_out_texts():
     assert scores[-1] == scores[-2] and ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_quality_model_learns_words_of_unlabelled_and_long_texts(spark, monkeypatch):
+    rows = [(1, "ka lo mi " * 30000), (2, "ter san do"), (3, "vi ru pel"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    fitted, fit = [], quality_model.fit_features
+    monkeypatch.setattr(quality_model, "fit_features", lambda x, y, c: fitted.append(len(x)) or fit(x, y, c))
+    model = quality_model.learn_quality(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert fitted == [2]  # the long one too
+    sums = np.zeros_like(model.context, dtype=np.float64)
+    for _, text in rows:  # the same sums, one text after the other
+        quality_model.context_sums(pa.array([text], pa.string()), sums)
+    assert np.array_equal(model.context, quality_model._unit(sums))
+    assert quality_model.pool(pa.array(["vi ru pel"]), model.context)[0, :quality_model.SIZE].any()
+
+
 def test_personal_data_spans(spark):
     # All addresses, numbers and credentials here are made up.
     secret = "9f8e7d6c5b4a39281706f5e4"
