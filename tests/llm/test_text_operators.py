@@ -81,6 +81,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts, block, monkeypatch):
                    **{i: (len(sets[i]), least[i], least[i] == i) for i in range(1, len(sets))}}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(12)
+    one, two, three = (" ".join(_prose(rng, 60)) for _ in range(3))
+    rows = [(5, one), (5, one), (None, one), (4, one), (7, two), (4, three), (None, two), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    assert collections.Counter(map(tuple, left.collect())) == collections.Counter(
+        [(4, one), (7, two), (4, three), (8, None), (8, None)])
+
+
 def test_repeated_text_equals_counting_all_windows(docs, texts):
     split = [WORD.findall(t or "") for t in texts]
     count = collections.Counter(tuple(w[i:i + 35]) for w in split for i in range(len(w) - 34))
