@@ -12,6 +12,9 @@ Each module holds one operator over a table of documents (or conversations):
 * ``token_counts``     exact token counts, very long texts in overlapping chunks
 * ``quality_model``    a learned quality score
 * ``chat_format``      conversations as training text, proven readable again
+* ``vector_codes``     embeddings as short codes of codebook entries, in exact integer arithmetic
+* ``token_files``      token ids in flat binary files that training jobs map into memory
+* ``ranked_search``    the documents that match each of many queries best
 
 ``jobs`` runs each of them over a folder of Parquet tables.
 """

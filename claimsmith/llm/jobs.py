@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.llm import (byte_bpe, chat_format, contamination, languages, near_duplicates, personal_data,
-                            quality_model, quality_rules, repeated_text, token_counts)
-from claimsmith.llm.frames import fold, table
+                            quality_model, quality_rules, ranked_search, repeated_text, token_counts, token_files,
+                            vector_codes)
+from claimsmith.llm.frames import fold, saved, small_side, table
+from claimsmith.session import fresh_location
 
 BYTE_BPE_FILE, WORD_BPE_FILE = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
+DOCUMENT_END = 2  # the token id that closes each document in token files
 
 
 def tokenizer_file(name: str) -> str:
@@ -102,3 +105,29 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), _digest(turns).alias("turns_sha256"),
                        F.length("loss_text").cast("long").alias("loss_chars"), _digest(F.col("loss_text")).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every usable embedding and its error, with the error summed over each label and a
+    digest of the codebooks. One row per vector."""
+    vectors = table(spark, tables_dir, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = saved(vector_codes.encode_vectors(vectors, books, keep=["label"]))
+    by_label = saved(coded.groupBy(F.col("label").alias("l")).agg(F.sum("error").alias("label_error")))
+    numbers = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
+    return coded.join(small_side(by_label, 24), F.col("label").eqNullSafe(F.col("l")), "left").select(
+        "vec_id", "code", "error", "label_error", _digest(F.lit(numbers)).alias("codebooks_sha256"))
+
+
+def written_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to flat files in the shared folder and reads them back:
+    where each document starts, how many ids it has, and their checksum."""
+    folder = fresh_location(spark, "token_files")
+    with open(tokenizer_file(WORD_BPE_FILE), encoding="utf-8") as file:
+        token_files.write_token_files(table(spark, tables_dir, "documents"), file.read(), folder, DOCUMENT_END)
+    return token_files.read_token_files(spark, folder)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

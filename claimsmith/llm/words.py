@@ -7,6 +7,7 @@ per word. Word hashes depend only on the bytes of the word: they are equal on ev
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -165,3 +166,17 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20) ->
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+
+
+_GAP = re.compile(rb"[\t-\r ]")
+
+
+def word_lists(raw: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in order, in lists from about ``size`` bytes each."""
+    begin = 0
+    while len(raw) - begin > size:
+        gap = _GAP.search(raw, begin + size)
+        end = gap.start() if gap else len(raw)
+        yield raw[begin:end].split()
+        begin = end
+    yield raw[begin:].split()
