@@ -43,7 +43,7 @@ _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <
 
 def terms(text: bytes) -> Iterator[list[bytes]]:
     """The terms of a UTF-8 text in order, in lists of bounded size."""
-    return W.word_lists(text.translate(_TERM_BYTES))
+    return (run.split() for run in W.runs(text.translate(_TERM_BYTES)))
 
 
 @dataclass

@@ -2,7 +2,8 @@
 
 Documents are put in the order of their ids and dealt into files. Each file has three parts:
 
-* ``<name>.tokens``   the ids of its documents one after the other, as unsigned 32-bit integers
+* ``<name>.tokens``   the ids of its documents one after the other: unsigned integers of 16 bits if the
+  vocabulary fits, else of 32
 * ``<name>.offsets``  where each document starts in it, and the end: unsigned 64-bit integers
 * ``<name>.documents`` the documents' own ids: signed 64-bit integers, the least for none
 
@@ -11,10 +12,10 @@ number of documents and of token ids in all files before each: prefix sums over
 task names its files anew each time it runs, and only the index makes them count. So what lost
 executors or repeated tasks leave behind does no harm.
 
-Texts are encoded exactly as the ``tokenizers`` library does it. For tokenizers that drop white space,
-no token spans it, so each distinct word is encoded once in each Python worker and remembered. Words
-of basic and accented Latin letters, digits and signs are lower-cased and cut at the tokenizer's own
-split pattern first, so that words with capitals and punctuation share their pieces.
+Texts are encoded exactly as the ``tokenizers`` library does it, by a tokenizer that drops white space,
+so that no token spans it. Each Python worker encodes a distinct word once and remembers it. Text in
+basic and accented Latin letters, digits and signs is lower-cased and cut at the tokenizer's own split
+pattern first, so that words share their pieces whatever capitals and punctuation they have.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,20 +37,20 @@ from pyspark.sql import functions as F
 from claimsmith.llm import words as W
 from claimsmith.session import let_workers_import
 
-WORDS_KEPT, PIECES_KEPT = 500_000, 1_000_000
+REMEMBERED = 1_000_000
 NO_ID = -2 ** 63
-_INDEX = "part int, name string, n_documents long, n_tokens long"
+_INDEX = "part int, name string, id_bytes int, n_documents long, n_tokens long"
 _DOCUMENTS_READ = 10_000  # read back at a time
 
-# Characters that lower-casing and composition leave in their place, and the split pattern for them.
-_PLAIN = re.compile("[!-~À-ÖØ-öø-įı-ňŊ-ǃ]+")
-_LATIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|[0-9]|(?:[^\w\s]|_)+")
+# Characters that lower-casing and composition leave in their place, and the split pattern for them
+# once they are lower-cased: letters, which are the most frequent, come first.
+_PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-įı-ňŊ-ǃ]*")
+_LATIN_SPLIT = re.compile("[a-zß-öø-ǃ]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\t-\r 0-9a-zß-öø-ǃ]+")
 _KNOWN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordEncoder:
-    """Encodes texts as ``encode(text, add_special_tokens=False)`` of the tokenizer would, to the
-    bytes of unsigned 32-bit ids."""
+    """Encodes texts as ``encode(text, add_special_tokens=False)`` of the tokenizer would."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
@@ -69,58 +70,43 @@ class WordEncoder:
             vocabulary = self.tokenizer.get_vocab()
             self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.words: dict[bytes, bytes] = {}
+        self.form = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
+        return [np.array(e.ids, dtype=self.form).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_pieces(self, new: list[str]) -> None:
-        if len(self.pieces) + len(new) > PIECES_KEPT:
-            self.pieces.clear()
+    def _together(self, pieces: list[str]) -> list[bytes]:
+        """Encode pieces as one text: each ends in the one token that closes a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, dtype=self.form)
+        stops = np.flatnonzero(self.ends[ids]) + 1
+        if len(stops) != len(pieces) or stops[-1] != len(ids):
+            return self._each(pieces)
+        raw, stops = ids.tobytes(), (stops * self.form.itemsize).tolist()
+        return [raw[a:b] for a, b in zip([0, *stops], stops)]
+
+    def _look_up(self, wanted: list[str], known: dict[str, bytes], learn: Callable[[list[str]], list[bytes]]) -> bytes:
+        new = set(wanted).difference(known)
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set(wanted)
+        new = list(new)
         for at in range(0, len(new), 1000):
-            some = new[at:at + 1000]
-            # Every piece ends in the one token that closes a word, so they can be encoded together.
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            if len(stops) == len(some) and stops[-1] == len(ids):
-                raw = ids.tobytes()
-                coded = [raw[4 * a:4 * b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
+            known.update(zip(new[at:at + 1000], learn(new[at:at + 1000])))
+        return b"".join(map(known.__getitem__, wanted))
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text as bytes, in integers of the type ``form``."""
+        coded = []
+        for run in W.runs(text):
+            plain = run.decode()
+            if self.in_pieces and _PLAIN.fullmatch(plain) and not any(s in run for s in self.special):
+                coded.append(self._look_up(_LATIN_SPLIT.findall(plain.lower()), self.pieces, self._together))
             else:
-                coded = self._each(some)
-            self.pieces.update(zip(some, coded))
-
-    def _learn(self, new: set[bytes]) -> None:
-        if len(self.words) + len(new) > WORDS_KEPT:
-            self.words.clear()
-        cut, others = {}, []
-        for word in new:
-            text = word.decode()
-            if self.in_pieces and _PLAIN.fullmatch(text) and not any(s in word for s in self.special):
-                cut[word] = _LATIN_SPLIT.findall(text.lower())
-            else:
-                others.append(word)
-        unknown = {p for pieces in cut.values() for p in pieces if p not in self.pieces}
-        if len(self.pieces) + len(unknown) > PIECES_KEPT:  # forgets all: learn those needed now again
-            unknown = {p for pieces in cut.values() for p in pieces}
-        self._learn_pieces(list(unknown))
-        for word, pieces in cut.items():
-            self.words[word] = b"".join([self.pieces[p] for p in pieces])
-        self.words.update(zip(others, self._each([w.decode() for w in others])))
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        """The ids of each text; a null has none."""
-        for text in texts:
-            coded = []
-            for words in W.word_lists(text or b""):
-                new = set(words).difference(self.words)
-                if new:
-                    if len(self.words) + len(new) > WORDS_KEPT:
-                        new = set(words)
-                    self._learn(new)
-                coded.append(b"".join(map(self.words.__getitem__, words)))
-            yield b"".join(coded)
+                coded.append(self._look_up([w.decode() for w in run.split()], self.words, self._each))
+        return b"".join(coded)
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -134,7 +120,8 @@ def _write(folder: str, shared, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not hasattr(shared, "encoder"):
             shared.encoder = WordEncoder(shared.value)
-        part, end = TaskContext.get().partitionId(), np.array([end_id], dtype="<u4").tobytes()
+        encoder, part = shared.encoder, TaskContext.get().partitionId()
+        end = np.array([end_id], dtype=encoder.form).tobytes()
         name, ids, sizes = f"{part:06d}-{uuid.uuid4().hex}", [], []
         store, path = _store(folder)
         store.create_dir(path)
@@ -142,17 +129,18 @@ def _write(folder: str, shared, end_id: int):
             for batch in batches:
                 for rows in W.slices(batch):
                     ids.append(rows.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False))
-                    for coded in shared.encoder.encode(rows.column("text").cast(pa.binary()).to_pylist()):
+                    for text in rows.column("text").cast(pa.binary()).to_pylist():
+                        coded = encoder.encode(text or b"") + end
                         out.write(coded)
-                        out.write(end)
-                        sizes.append(len(coded) // 4 + 1)
+                        sizes.append(len(coded) // len(end))
         offsets = np.cumsum([0, *sizes], dtype="<u8")
         for kind, values in (("offsets", offsets), ("documents", np.concatenate([np.empty(0, "<i8"), *ids]))):
             with store.open_output_stream(f"{path}/{name}.{kind}") as out:
                 out.write(values.tobytes())
         yield pa.RecordBatch.from_pylist(
-            [{"part": part, "name": name, "n_documents": len(sizes), "n_tokens": int(offsets[-1])}] if sizes else [],
-            schema=pa.schema([("part", pa.int32()), ("name", pa.string()), ("n_documents", pa.int64()), ("n_tokens", pa.int64())]))
+            [{"part": part, "name": name, "id_bytes": len(end), "n_documents": len(sizes), "n_tokens": int(offsets[-1])}] if sizes else [],
+            schema=pa.schema([("part", pa.int32()), ("name", pa.string()), ("id_bytes", pa.int32()), ("n_documents", pa.int64()),
+                              ("n_tokens", pa.int64())]))
     return write
 
 
@@ -183,10 +171,10 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
 class TokenFile:
     """One file of a folder, mapped into memory if it is local."""
 
-    def __init__(self, folder: str, name: str):
+    def __init__(self, folder: str, name: str, id_bytes: int):
         store, path = _store(folder)
         read = lambda kind, form: np.frombuffer(store.open_input_file(f"{path}/{name}.{kind}").read_buffer(), dtype=form)
-        self.tokens, self.offsets, self.documents = read("tokens", "<u4"), read("offsets", "<u8"), read("documents", "<i8")
+        self.tokens, self.offsets, self.documents = read("tokens", f"<u{id_bytes}"), read("offsets", "<u8"), read("documents", "<i8")
 
     def __len__(self) -> int:
         return len(self.documents)
@@ -197,22 +185,22 @@ class TokenFile:
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -> DataFrame:
     """Return ``(doc_id, start, n_tokens, ids_crc32)`` for every document in the files: how many ids
-    stand before its own in the whole corpus, how many it has, and the CRC-32 of their bytes;
-    ``with_ids`` adds the ids themselves as ``token_ids``."""
+    stand before its own in the whole corpus, how many it has, and the CRC-32 of their bytes as 32-bit
+    integers; ``with_ids`` adds the ids themselves as ``token_ids``."""
     let_workers_import(spark)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", token_ids array<long>" * with_ids
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (row for batch in batches for row in batch.to_pylist()):
-            file = TokenFile(folder, entry["name"])
+            file = TokenFile(folder, entry["name"], entry["id_bytes"])
             for a in range(0, len(file), _DOCUMENTS_READ):
                 some = range(a, min(a + _DOCUMENTS_READ, len(file)))
                 ids, at = file.documents[a:some.stop], file.offsets[a:some.stop + 1].astype(np.int64)
                 columns = [pa.array(ids, mask=ids == NO_ID), pa.array(at[:-1] + entry["tokens_before"]), pa.array(np.diff(at)),
-                           pa.array([zlib.crc32(file[i]) for i in some], pa.int64())]
+                           pa.array([zlib.crc32(file[i].astype("<u4")) for i in some], pa.int64())]
                 if with_ids:
                     columns.append(pa.array([file[i].astype(np.int64) for i in some], pa.list_(pa.int64())))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32", "token_ids"][:len(columns)])
 
-    index = spark.read.parquet(f"{folder}/index").select("name", "tokens_before")
+    index = spark.read.parquet(f"{folder}/index").select("name", "id_bytes", "tokens_before")
     return index.repartition(max(1, index.count())).mapInArrow(read, schema)

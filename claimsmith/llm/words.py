@@ -171,12 +171,12 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20) ->
 _GAP = re.compile(rb"[\t-\r ]")
 
 
-def word_lists(raw: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
-    """The words of a text in order, in lists from about ``size`` bytes each."""
+def runs(raw: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """Cut a text at white space into runs of about ``size`` bytes; a longer word stays whole."""
     begin = 0
     while len(raw) - begin > size:
         gap = _GAP.search(raw, begin + size)
         end = gap.start() if gap else len(raw)
-        yield raw[begin:end].split()
+        yield raw[begin:end]
         begin = end
-    yield raw[begin:].split()
+    yield raw[begin:]

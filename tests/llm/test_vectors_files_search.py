@@ -78,9 +78,9 @@ def tokenizer_json():
 
 
 def _odd_texts(rng: random.Random, n: int) -> list[str]:
-    marks = ["a", "B ", " ", "\n", "é", "É", "ß", "<|endoftext|>", "<|ENDOFTEXT|>", "'S", "'re", "'", "1", "²", "!", "_", "日本", "\x85", "\x1c",
-             "İ", "Σ", "H̱", "é", "ŉ", "Ǆ", "ª", "·", "x" * 20]
-    return ["".join(rng.choices(marks, k=rng.randrange(40))) for _ in range(n)]
+    plain = ["a", "B ", " ", "\n", "é", "É", "ß", "<|ENDOFTEXT|>", "'S", "'re", "'", "1", "!", "_", "ƻ", "Ł", "x" * 20]
+    odd = ["<|endoftext|>", "²", "日本", "\x85", "\x1c", "İ", "Σ", "H\u0331", "e\u0301", "ŉ", "Ǆ", "ª", "·"]
+    return ["".join(rng.choices(plain + odd * (i % 2), k=rng.randrange(40))) for i in range(n)]
 
 
 def test_words_are_encoded_as_the_library_does(tokenizer_json, monkeypatch):
@@ -88,14 +88,11 @@ def test_words_are_encoded_as_the_library_does(tokenizer_json, monkeypatch):
     library = tokenizers.Tokenizer.from_str(tokenizer_json)
     texts = [*_odd_texts(random.Random(5), 3000), None, ""]
     want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
-    raw = [t and t.encode() for t in texts]
+    coded = lambda encoder: [np.frombuffer(encoder.encode((t or "").encode()), encoder.form).tolist() for t in texts]
     encoder = token_files.WordEncoder(tokenizer_json)
-    assert encoder.in_pieces
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(raw)] == want
-    monkeypatch.setattr(token_files, "WORDS_KEPT", 50)  # forgets again and again
-    monkeypatch.setattr(token_files, "PIECES_KEPT", 30)
-    encoder = token_files.WordEncoder(tokenizer_json)
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(raw)] == want
+    assert encoder.in_pieces and coded(encoder) == want
+    monkeypatch.setattr(token_files, "REMEMBERED", 30)  # forgets again and again
+    assert coded(token_files.WordEncoder(tokenizer_json)) == want
 
 
 def test_token_files_read_back_in_order(spark, tokenizer_json, tmp_path):
@@ -119,7 +116,7 @@ def test_token_files_read_back_in_order(spark, tokenizer_json, tmp_path):
         assert row.ids_crc32 == zlib.crc32(np.array(row.token_ids, "<u4").tobytes())
         start += row.n_tokens
     assert [f.documents_before for f in index] == [sum(g.n_documents for g in index[:i]) for i in range(len(index))]
-    flat = np.concatenate([np.fromfile(f"{folder}/{f.name}.tokens", "<u4") for f in index])
+    flat = np.concatenate([np.fromfile(f"{folder}/{f.name}.tokens", "<u2") for f in index])
     assert flat.tolist() == [t for r in got for t in r.token_ids]
 
 
