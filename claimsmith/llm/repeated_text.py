@@ -7,13 +7,16 @@ else too. No window is looked up that a count-min sketch can rule out:
    (the leftmost, if equal). Neighbouring windows mostly share an anchor, equal windows have equal
    ones at different places. So the number of places of an anchor never understates how often a
    window under it occurs.
-2. Each partition counts its anchors in a sketch of ``DEPTH`` rows of ``2**WIDTH_BITS`` cells, of
-   which only those in use are stored. The merged sketch overestimates: a cell also counts whatever
-   else falls into it. Anchors whose least cell holds 1 occur once, and so do their windows.
+2. Each partition counts its anchors in a sketch of ``DEPTH`` rows of ``2**WIDTH_BITS`` cells. The merged
+   sketch overestimates: a cell also counts whatever else falls into it. Only which cells count two or
+   more is sent to the tasks, one bit each, whatever the size of the corpus. Anchors with a cell that
+   counts one occur once, and so do their windows.
 3. Only the others are grouped exactly, by 96-bit hashes. Windows in a row under one anchor form a
    stretch. A stretch that occurs twice as a whole repeats all its windows. Where an anchor also has
-   stretches that occur once, at the edges of passages, one copy of each of its stretches is taken
-   apart into windows.
+   stretches that occur once, at the edges of passages, a second look at the texts takes one copy of each
+   of its stretches apart into windows.
+4. What is found goes back to the texts by their hashes, so copies share it. Texts in which nothing can
+   have been found are finished where they are read; only the others are shuffled.
 """
 
 from __future__ import annotations
@@ -22,14 +25,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.llm import words as W
-from claimsmith.llm.frames import saved, small_side
+from claimsmith.llm.frames import Bitmap, saved
 
 WINDOW, ANCHOR = 35, 16
-DEPTH, WIDTH_BITS = 2, 32
+DEPTH, WIDTH_BITS = 2, 27
 _STRETCHES = "array<struct<start:int,n:int>>"
 
 
@@ -69,22 +72,57 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n)], ["cell", "n"])
 
 
-def _list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in W.slices(batch):
-            split = W.split(rows.column("text"))
-            words = split.hashes()
-            anchors, begin, n = stretches(words, split.first)
-            text = np.searchsorted(split.first, begin, "right") - 1
-            ends = begin + n + WINDOW - 1
-            whole = W.run_hashes(words, begin, ends), W.run_hashes(words, begin, ends, 1) >> np.uint64(33)
-            where = pa.array(text)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id").take(where), rows.column("key").take(where), pa.array(anchors.view(np.int64)),
-                 *(pa.array(c) for c in cells(anchors)), pa.array(whole[0].view(np.int64)),
-                 pa.array(whole[1].astype(np.int32)), pa.array((begin - split.first[text]).astype(np.int32)),
-                 pa.array(n.astype(np.int32))],
-                ["id", "key", "anchor", "cell0", "cell1", "whole1", "whole2", "start", "n"])
+def _cell(hash_: np.ndarray | Column) -> np.ndarray | Column:
+    """The cell of a 64-bit hash in a bitmap, from its upper bits."""
+    if isinstance(hash_, Column):
+        return F.shiftrightunsigned(hash_, 64 - WIDTH_BITS)
+    return (hash_.view(np.uint64) >> np.uint64(64 - WIDTH_BITS)).view(np.int64)
+
+
+def _list_stretches(often):
+    """The stretches under anchors that the sketch can't rule out."""
+    def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in W.slices(batch):
+                split = W.split(rows.column("text"))
+                words = split.hashes()
+                anchors, begin, n = stretches(words, split.first)
+                maybe = np.logical_and.reduce([often.value[c] for c in cells(anchors)])
+                anchors, begin, n = anchors[maybe], begin[maybe], n[maybe]
+                text = np.searchsorted(split.first, begin, "right") - 1
+                ends = begin + n + WINDOW - 1
+                where = pa.array(text)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("key").take(where), rows.column("check").take(where), pa.array(anchors.view(np.int64)),
+                     pa.array(W.run_hashes(words, begin, ends).view(np.int64)),
+                     pa.array((W.run_hashes(words, begin, ends, 1) >> np.uint64(33)).astype(np.int32)),
+                     pa.array((begin - split.first[text]).astype(np.int32)), pa.array(n.astype(np.int32))],
+                    ["key", "check", "anchor", "whole1", "whole2", "start", "n"])
+    return list_stretches
+
+
+def _windows(texts, open_anchors):
+    """All windows of the stretches under open anchors, in the texts picked to show them. A window
+    listed more often than needed does no harm: it only is if it occurs that often."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _picked(batches, texts, True):
+            for rows in W.slices(batch):
+                split = W.split(rows.column("text"))
+                words = split.hashes()
+                anchors, begin, n = stretches(words, split.first)
+                wanted = open_anchors.value[_cell(anchors)]
+                begin, n = begin[wanted], n[wanted]
+                ends = np.cumsum(n)
+                starts = np.repeat(begin - ends + n, n) + np.arange(n.sum())
+                text = np.searchsorted(split.first, starts, "right") - 1
+                where = pa.array(text)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("key").take(where), rows.column("check").take(where),
+                     pa.array(W.run_hashes(words, starts, starts + WINDOW).view(np.int64)),
+                     pa.array((W.run_hashes(words, starts, starts + WINDOW, 1) >> np.uint64(33)).astype(np.int32)),
+                     pa.array((starts - split.first[text]).astype(np.int32))],
+                    ["key", "check", "window1", "window2", "start"])
+    return windows
 
 
 def _flat(split: W.Words, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,22 +133,10 @@ def _flat(split: W.Words, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray,
     return text, split.first[text] + start, n
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _picked(batches: Iterator[pa.RecordBatch], texts, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """The rows whose text is in the bitmap ``texts``, or those whose text is not."""
     for batch in batches:
-        for rows in W.slices(batch):
-            split = W.split(rows.column("text"))
-            words = split.hashes()
-            text, begin, n = _flat(split, rows.column("stretches"))
-            ends = np.cumsum(n)
-            starts = np.repeat(begin - ends + n, n) + np.arange(n.sum())
-            text = np.repeat(text, n)
-            one = W.run_hashes(words, starts, starts + WINDOW)
-            two = W.run_hashes(words, starts, starts + WINDOW, 1) >> np.uint64(33)
-            where = pa.array(text)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id").take(where), rows.column("key").take(where), pa.array(one.view(np.int64)),
-                 pa.array(two.astype(np.int32)), pa.array((starts - split.first[text]).astype(np.int32))],
-                ["id", "key", "window1", "window2", "start"])
+        yield batch.filter(pa.array(texts.value[_cell(batch.column("key").to_numpy())] == wanted))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,16 +158,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(texts, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept_text"])
 
 
-def _by_text(found: DataFrame) -> DataFrame:
-    return saved(found.groupBy("id", "key").agg(F.collect_list(F.struct("start", "n")).alias("stretches")))
-
-
-def _with_stretches(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    lists = small_side(found, 64 + 8 * F.size("stretches")).withColumnsRenamed({"id": "i", "key": "k"})
-    return docs.join(lists, (F.col("key") == F.col("k")) & F.col("id").eqNullSafe(F.col("i")), how) \
-        .select("id", "key", "text", "stretches")
-
-
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``(id_col, n_words, n_removed, kept_text)`` for every row of ``docs``: its words, how
     many of them repeated passages cover, and the others joined by single blanks.
@@ -150,28 +166,33 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keeps them all. Repeated rows repeat each other's text. Ids may be null; other columns are not
     looked at.
     """
+    share = docs.sparkSession.sparkContext.broadcast
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
-        .withColumn("key", F.xxhash64("id", "text"))
-    full = saved(docs.select("text").mapInArrow(_sketch, "cell long, n long").groupBy("cell")
-                 .agg(F.sum("n").alias("n")).where("n > 1").select("cell"))
-    listed = docs.mapInArrow(_list_stretches, "id long, key long, anchor long, cell0 long, cell1 long, "
-                                              "whole1 long, whole2 int, start int, n int")
-    for row in range(DEPTH):
-        in_row = full.where(F.shiftright("cell", WIDTH_BITS) == row).select(F.col("cell").alias(f"cell{row}"))
-        listed = listed.join(small_side(in_row, 16), f"cell{row}", "left_semi")
-    listed = saved(listed.drop("cell0", "cell1"))
+        .withColumns({"key": F.xxhash64("text"), "check": F.hash("text")})
+    often = docs.select("text").mapInArrow(_sketch, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    often = share(Bitmap(often.where("n > 1").select("cell"), WIDTH_BITS + DEPTH - 1))
+    listed = saved(docs.select("text", "key", "check").mapInArrow(
+        _list_stretches(often), "key long, check int, anchor long, whole1 long, whole2 int, start int, n int"))
 
     whole = ["anchor", "whole1", "whole2"]
-    distinct = saved(listed.groupBy(*whole).agg(F.count("*").alias("times"),
-                                                F.min(F.struct("key", "id", "start", "n")).alias("one")))
+    distinct = saved(listed.groupBy(*whole).agg(F.count("*").alias("times"), F.min("key").alias("key")))
     open_ = saved(distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least"))
                   .where("kinds > 1 and least = 1").select("anchor"))
-    apart = distinct.join(open_, "anchor", "left_semi").select("one.*")
-    windows = saved(_with_stretches(docs, _by_text(apart), "inner")
-                    .mapInArrow(_windows, "id long, key long, window1 long, window2 int, start int"))
-    again = saved(windows.groupBy("window1", "window2").count().where("count > 1").drop("count"))
-    single = windows.join(again, ["window1", "window2"], "left_semi").select("id", "key", "start", F.lit(1).alias("n"))
-    several = saved(distinct.where("times > 1").select(*whole))
-    covered = listed.join(several, whole, "left_semi").select("id", "key", "start", "n").unionByName(single)
-    return _with_stretches(docs, _by_text(covered), "left") \
-        .mapInArrow(_remove, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
+    shown = distinct.join(open_, "anchor", "left_semi")
+    windows = saved(docs.select("text", "key", "check").mapInArrow(
+        _windows(share(Bitmap(shown.select(_cell(F.col("key"))), WIDTH_BITS)),
+                 share(Bitmap(open_.select(_cell(F.col("anchor"))), WIDTH_BITS))),
+        "key long, check int, window1 long, window2 int, start int"))
+    again = windows.groupBy("window1", "window2").agg(F.count("*").alias("times")).where("times > 1")
+    single = windows.join(again, ["window1", "window2"], "left_semi").select("key", "check", "start", F.lit(1).alias("n"))
+    covered = listed.join(distinct.where("times > 1"), whole, "left_semi").select("key", "check", "start", "n")
+    found = saved(covered.unionByName(single).groupBy("key", "check")
+                  .agg(F.collect_set(F.struct("start", "n")).alias("stretches")))
+
+    touched = share(Bitmap(found.select(_cell(F.col("key"))), WIDTH_BITS))
+    kept = "id long, n_words long, n_removed long, kept_text string"
+    untouched = docs.withColumn("stretches", F.lit(None).cast(_STRETCHES)) \
+        .mapInArrow(lambda batches: _remove(_picked(batches, touched, False)), kept)
+    others = docs.mapInArrow(lambda batches: _picked(batches, touched, True), docs.schema) \
+        .join(found.hint("merge"), ["key", "check"], "left").select("id", "text", "stretches")
+    return untouched.unionByName(others.mapInArrow(_remove, kept)).withColumnRenamed("id", id_col)

@@ -103,6 +103,15 @@ def test_repeated_text_equals_counting_all_windows(docs, texts):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_many_equal_rows_share_what_is_found_in_their_text(spark):
+    rng = random.Random(13)
+    text, other = " ".join(_prose(rng, 200)), " ".join(_prose(rng, 50))
+    rows = [(5, text)] * 2000 + [(i, text) for i in range(10, 30)] + [(7, other)]
+    got = collections.Counter((r.doc_id, r.n_words, r.n_removed) for r in repeated_text.remove_repeated_text(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {(5, 200, 200): 2000, (7, 50, 0): 1, **{(i, 200, 200): 1 for i in range(10, 30)}}
+
+
 def test_quality_counts_and_thresholds(spark, docs, texts):
     counts = quality_rules.count_rules(pa.array([*texts, "a b\n\na b\nc", "#a <b> %\n \n"]))
     for i, text in enumerate([*texts, "a b\n\na b\nc", "#a <b> %\n \n"]):
