@@ -8,6 +8,7 @@ They carry no domain knowledge.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +96,13 @@ def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataF
     return target.unionByName(new.select(*target.columns))
 
 
+def first_seen(states: list[DataFrame], key: str, column: str) -> DataFrame:
+    """The last of several states of a table, with the index of the first state that holds each row's
+    ``key`` in ``column``. Keys are unique within a state and not NULL."""
+    seen = reduce(DataFrame.unionAll, [state.select(key, F.lit(i).alias(column)) for i, state in enumerate(states)])
+    return states[-1].join(seen.groupBy(key).agg(F.min(column).alias(column)), key).select(*states[-1].columns, column)
+
+
 def assign_ids(df: DataFrame, column: str, first_id: int | Column,
                order_by: Iterable[str | Column], partitions: int | None = None) -> DataFrame:
     """Give each row a unique id ``first_id, first_id + 1, ...`` in ``order_by`` order.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsmith.functions.columns import contains_ignore_case, is_medical_form, month_of_id
+from claimsmith.functions.columns import contains_ignore_case, in_list, is_medical_form, month_of_id
 from claimsmith.operators.changes import update_from
 from claimsmith.params import ReportParams
 from claimsmith.plans.claims import member_month_filter, unenrolled_claim_rows
@@ -58,7 +58,8 @@ def member_coverage_spans(mm: DataFrame, p: ReportParams) -> DataFrame:
 def payer_utilization_rates(mm: DataFrame, admissions: DataFrame, encounters: DataFrame,
                             p: ReportParams) -> DataFrame:
     """Admissions, acute days and visits per 1000 member years by source and month. A member of
-    several payers counts once; a count missing from its feed is 0, as in the payer report."""
+    several payers counts once. A count that the payer report leaves at 0 is 0 here too: one missing
+    from its feed, and visits of sources that the report has no visits for."""
     members = (mm.where(member_month_filter(p, p.enrollment_sources))
                .groupBy("population_id", F.col("claim_source_description").alias("source_description"),
                         "month_date_id", "empi_id")
@@ -68,10 +69,11 @@ def payer_utilization_rates(mm: DataFrame, admissions: DataFrame, encounters: Da
                     .alias("medical_member_months")))
     counts = list(RATES.values())
     rows = members.select("*", *[F.lit(0).cast("long").alias(c) for c in counts])
-    for feed, columns in ((admission_rollup(admissions, p), counts[:3]),
-                          (visit_rollup(encounters, p), counts[3:])):
+    for feed, columns, condition in (
+            (admission_rollup(admissions, p), counts[:3], None),
+            (visit_rollup(encounters, p), counts[3:], in_list("source_description", p.sources))):
         rows = update_from(rows, feed.where(F.col("member_enrolled_ind") == 1), REPORT_KEY,
-                           {c: c for c in columns})
+                           {c: c for c in columns}, condition)
     n = F.col("medical_member_months")
     return rows.select(
         "population_id", "source_description", month_of_id("month_date_id").alias("month"), n,

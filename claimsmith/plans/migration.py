@@ -20,6 +20,9 @@ class with a NULL-safe key, so no cross join is formed. New ids come from the di
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from claimsmith.functions.licensing import (
     LICENSE_TYPE_DOMAIN, MAPPED_CLASSES, TEMPORARY_CLASS, TEMPORARY_DESCRIPTION, active_flag,
     license_class_description, license_class_of, run_log_message,
 )
-from claimsmith.operators.changes import assign_ids, preview_changes, update_where
+from claimsmith.operators.changes import assign_ids, first_seen, preview_changes, update_where
 from claimsmith.params import MigrationParams
 from claimsmith.sources.schemas import LICENSE_CLASS, MIGRATION_LOG
 
@@ -222,6 +225,15 @@ def run_migration(legacy_code: DataFrame, license_class: DataFrame, p: Migration
     return read_table(spark, state_path, LICENSE_CLASS), this_run
 
 
+def run_migration_again(legacy_code: DataFrame, license_class: DataFrame, p: MigrationParams, later: datetime,
+                        log_path: str) -> DataFrame:
+    """Run the migration, then once more ``later`` over the state that the first run wrote. Return the
+    final state with ``added_by_run``: 0 for older rows, else the run that inserted the row."""
+    first, _ = run_migration(legacy_code, license_class, p, log_path)
+    second, _ = run_migration(legacy_code, first, replace(p, now=later), log_path)
+    return first_seen([license_class, first, second], "license_class_id", "added_by_run")
+
+
 # Plain-SQL statements of the migrated licence-class table (jurisdiction 37, the run clock
 # 2022-01-15 12:00:00), used to cross-check the migration. New rows carry a NULL id here:
 # their ids are drawn at run time and are checked separately (unique, above every old id).
@@ -270,3 +282,15 @@ LICENSE_CLASS_AFTER_MIGRATION_ALL_JURISDICTIONS_SQL = """WITH x AS (
 )
 """ + _OLD_ROWS.format(relabelled="true") + "\nUNION ALL\n" + _NEW_ROWS.format(
     jurisdiction="jurisdiction_id")
+
+# The table after a second run, a day later: the classes of the first run are all held by then, and
+# only the rows without a class come again.
+LICENSE_CLASS_AFTER_SECOND_MIGRATION_SQL = (
+    "WITH cand AS (\n<<license_class_candidates>>\n), once AS (\n"
+    + _OLD_ROWS.format(relabelled="jurisdiction_id = 37") + "\nUNION ALL\n" + _NEW_ROWS.format(jurisdiction="37")
+    + """
+)
+SELECT *, CASE WHEN license_class_id IS NULL THEN 1 ELSE 0 END AS added_by_run FROM once
+UNION ALL
+SELECT * REPLACE (date_created + INTERVAL 1 DAY AS date_created, date_last_modified + INTERVAL 1 DAY AS date_last_modified), 2
+FROM once WHERE license_class_id IS NULL AND license_class IS NULL""")

@@ -2,7 +2,7 @@
 
 Every snapshot is written to a folder of its own, partitioned by ``population_id``, and is never
 changed afterwards. Only when it is complete does a row in the table's commit log name it, together
-with the run (population, clock and client) and the identity of the input files. So
+with the run (a digest of its parameters) and the identity of the input files. So
 
 * a run for one population leaves the snapshots of all others alone; its own replaces the earlier
   one, because readers take the latest that the log names for the population;
@@ -14,7 +14,7 @@ with the run (population, clock and client) and the identity of the input files.
 from __future__ import annotations
 
 import hashlib
-import re
+from dataclasses import asdict
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,8 @@ COMMITS = "population string, run string, inputs string, path string, committed_
 
 
 def run_key(p: ReportParams) -> str:
-    raw = f"{p.population_id or 'all'}-{p.now:%Y%m%dT%H%M%S%f}-{p.client_schema}"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", raw)
+    """A digest of every parameter, so that a run with other months, sources or plans is another run."""
+    return hashlib.sha1(repr(sorted(asdict(p).items())).encode()).hexdigest()
 
 
 def dataset_namespace(tables_dir: str) -> str:

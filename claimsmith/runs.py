@@ -9,13 +9,16 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsmith.params import (
     STANDARD_BACKFILL, STANDARD_LOOKBACK, STANDARD_MIGRATION, STANDARD_REPORT, ReportParams,
 )
-from claimsmith.plans import backfill, claims, coverage, lookback, migration, payer, reporting
+from claimsmith.plans import (
+    backfill, claims, coverage, estimates, fills, lookback, membership, migration, payer, quality, reporting,
+)
 from claimsmith.session import location
 from claimsmith.sources import Tables
 
@@ -200,6 +203,42 @@ def unenrolled_claims_by_reason(spark: SparkSession, tables_dir: str) -> DataFra
     return coverage.unenrolled_claims_by_reason(t.ph_f_claim, t.di_pr_member_months, P)
 
 
+def member_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return membership.member_month_rollup(Tables(spark, tables_dir).di_pr_member_months, P)
+
+
+def enrollment_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return membership.enrollment_movement(Tables(spark, tables_dir).di_pr_member_months, P)
+
+
+# --- claim cost and quality --------------------------------------------------------------
+
+
+def incurred_claims_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return estimates.incurred_claims_estimate(t.ph_f_claim, t.ph_f_cms_member_info, P)
+
+
+def claim_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid totals as known at the end of 2021 and three months later."""
+    return estimates.claim_restatements(Tables(spark, tables_dir).ph_f_claim, date(2021, 12, 31), date(2022, 3, 31))
+
+
+def member_cost_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return estimates.member_cost_concentration(t.ph_f_claim, t.ph_f_cms_member_info, P)
+
+
+def claim_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the claims that fail each check; the failing ones are written aside for repair."""
+    t = Tables(spark, tables_dir)
+    return quality.claim_quality_checks(t.ph_f_claim, t.ph_f_claim_detail)[0]
+
+
+def rx_fills_after_professional_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fills.rx_fills_after_professional_claim(Tables(spark, tables_dir).ph_f_claim)
+
+
 # --- look-back check ---------------------------------------------------------------------
 
 
@@ -291,6 +330,13 @@ def license_class_migration_all_jurisdictions(spark: SparkSession, tables_dir: s
     return _migrate(spark, tables_dir, replace(STANDARD_MIGRATION, jurisdiction_id=None))[0]
 
 
+def license_class_migration_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the migration twice, the second time a day later over the first run's output."""
+    t = Tables(spark, tables_dir)
+    return migration.run_migration_again(t.legacy_code, t.license_class, STANDARD_MIGRATION,
+                                         STANDARD_MIGRATION.now + timedelta(days=1), _migration_log(spark, tables_dir))
+
+
 def license_class_migration_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run: the rows the migration would insert or change. Writes nothing."""
     t = Tables(spark, tables_dir)
@@ -357,3 +403,15 @@ def received_date_backfill_all_classes(spark: SparkSession, tables_dir: str) ->
 def received_date_backfill_all_jurisdictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _backfill(spark, tables_dir,
                      replace(STANDARD_BACKFILL, on_bad_date="skip", jurisdiction_id=None))
+
+
+def undated_licenses_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.undated_licenses(*_licensing(Tables(spark, tables_dir)), STANDARD_BACKFILL.jurisdiction_id)
+
+
+def received_date_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.received_date_verification(*_licensing(Tables(spark, tables_dir)), STANDARD_BACKFILL.jurisdiction_id)
+
+
+def licensee_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.licensee_identity_groups(Tables(spark, tables_dir).identity_alias)

@@ -18,6 +18,7 @@ CASES = {
     "license_class_migration_mapped_only": migration.LICENSE_CLASS_AFTER_MAPPED_MIGRATION_SQL,
     "license_class_migration_all_jurisdictions":
         migration.LICENSE_CLASS_AFTER_MIGRATION_ALL_JURISDICTIONS_SQL,
+    "license_class_migration_rerun": migration.LICENSE_CLASS_AFTER_SECOND_MIGRATION_SQL,
 }
 
 
