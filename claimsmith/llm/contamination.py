@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from claimsmith.llm import words as W
 
 WALKS, SAMPLE = 32, 2
-MIN_WORDS = 5
+LEAST_WORDS = 5  # of items that make a document contaminated
 SHARD_BYTES = 16 << 20
 _FILTER_BITS = 22
 
@@ -205,7 +205,7 @@ def _find(shared):
     return find
 
 
-def _indexes(benchmark: DataFrame, item_col: str, edits: float, shard_bytes: int) -> Iterator[PassageIndex]:
+def _indexes(benchmark: DataFrame, item_col: str, edits: float, shard_bytes: int, least_words: int = 1) -> Iterator[PassageIndex]:
     """The index of the benchmark, or one for each shard of it."""
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -214,7 +214,7 @@ def _indexes(benchmark: DataFrame, item_col: str, edits: float, shard_bytes: int
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).distinct().collect()
         split = W.split(pa.array([r.text for r in rows], pa.string()))
         hashes = split.hashes(lower=True)
-        usable = [(hashes[a:b], r.id) for r, a, b in zip(rows, split.first, split.first[1:]) if b - a >= MIN_WORDS]
+        usable = [(hashes[a:b], r.id) for r, a, b in zip(rows, split.first, split.first[1:]) if b - a >= least_words]
         if usable:
             yield PassageIndex([x for x, _ in usable], [i for _, i in usable], edits)
 
@@ -228,8 +228,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
 
     The items' index is sent to the tasks. A benchmark of more than ``shard_bytes`` of text is
     dealt into shards of about that size, each searched in its own pass over the documents. Null
-    texts, items of under five words and items without text match nothing; repeated rows are each
-    reported; other columns are not looked at.
+    texts and items without words match nothing. Items too short for the share of edits, such as those of
+    under five words by default, are found where they stand unchanged. Repeated rows are each reported;
+    other columns are not looked at.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -241,9 +242,10 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                      edits: float = 0.2, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+                      edits: float = 0.2, shard_bytes: int = SHARD_BYTES, least_words: int = LEAST_WORDS) -> DataFrame:
     """Return the rows of ``docs`` that hold no passage of the benchmark, as they are, all columns
-    included; see ``contaminated_passages``."""
+    included; see ``contaminated_passages``. Items of under ``least_words`` words, which ordinary texts
+    hold by chance, drop no document."""
     def clean(shared):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -253,6 +255,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                     yield rows.filter(pa.array(stays))
         return keep
 
-    for index in _indexes(benchmark, item_col, edits, shard_bytes):
+    for index in _indexes(benchmark, item_col, edits, shard_bytes, least_words):
         docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(index)), docs.schema)
     return docs

@@ -187,21 +187,18 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_co
         .withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text",
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray] | None = None, text_col: str = "text",
                     languages: set[str] | None = None) -> DataFrame:
     """Return the rows of ``docs`` whose text has one of ``languages`` or, by default, any language
-    at all: texts that are null or without a letter go, whether or not there are prototypes. Rows stay
-    as they are, all columns included."""
-    shared = docs.sparkSession.sparkContext.broadcast(Identifier(prototypes))
-    any_letter = languages is None and not prototypes  # nothing to compare with
+    at all. Every text with a letter has one, so that takes no prototypes and no comparison; texts that are
+    null or without a letter go. Rows stay as they are, all columns included."""
+    if languages is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(Identifier(prototypes or {}))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _texts(batches, text_col):
-            if any_letter:
-                stays = [any(map(str.isalpha, t)) for t in texts]
-            else:
-                lang, _ = shared.value.identify(texts)
-                stays = [x != UNKNOWN and (languages is None or x in languages) for x in lang]
-            yield rows.filter(pa.array(stays, pa.bool_()))
+            lang, _ = shared.value.identify(texts)
+            yield rows.filter(pa.array([x in languages for x in lang], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -12,10 +12,12 @@ least ``threshold`` percent, which is always confirmed on the full sets.
    million of them misses all buckets, and two in a million at 80 %.
 3. Documents that share buckets form clusters; a bucket only names its least member to the
    others, so a bucket of any size makes as many rows as it has members.
-4. The sets of a cluster meet in one task, or in one task for each pair of its blocks when it is
-   large. There, a lower bound on the size of two sets' difference rules most pairs out, and the
-   exact similarity decides the rest unless the two are connected already. Tasks return only
-   links that connect, never all pairs.
+4. The sets of a cluster meet in one task. There, a lower bound on the size of two sets' difference
+   rules most pairs out, and the exact similarity decides the rest. Documents reached once are never
+   compared with each other again, so a group of near copies takes little more than one look at each.
+5. A large cluster is dealt into blocks, and a few of its documents are shown to every block, which
+   mostly joins the blocks' groups. Then only documents outside the cluster's largest group are compared
+   with the other blocks. Tasks return only links that connect, never all pairs.
 """
 
 from __future__ import annotations
@@ -24,16 +26,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.llm import words as W
-from claimsmith.llm.components import connected_components
 from claimsmith.llm.frames import saved, small_side
+from claimsmith.operators.components import connected_components
 
 WORDS = 5
 CHUNKS, CHUNK = 10, 5
-BLOCK_SHINGLES, BLOCK_DOCS = 1 << 20, 2000
+BLOCK_SHINGLES, BLOCK_DOCS = 1 << 20, 500
+SHOWN = 16  # about so many documents of a large cluster are shown to all its blocks
 
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(
     0, 2**31, CHUNKS * CHUNK, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -107,26 +110,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["cluster", "id", "shingles"])
 
 
-class _Forest:
-    """Which documents are connected so far."""
-
-    def __init__(self, n: int):
-        self.up = list(range(n))
-
-    def top(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = self.up[self.up[i]]
-            i = self.up[i]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        self.up[self.top(i)] = self.top(j)
-
-
-def connecting_links(sets: list[np.ndarray], threshold: int,
-                     sides: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect whatever pairs at ``threshold`` percent similarity connect. With
-    ``sides``, only pairs from two different sides are looked at.
+def connecting_links(sets: list[np.ndarray], threshold: int, groups: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect whatever pairs at ``threshold`` percent similarity connect. Sets with equal
+    ``groups`` are connected already.
 
     Sets are hashed into bit fields. Each bit in which two fields differ stands for at least one
     member that only one set has, so the count of such bits never overstates the difference.
@@ -141,55 +127,74 @@ def connecting_links(sets: list[np.ndarray], threshold: int,
         bits[(sets[i] & np.uint64(width - 1)).astype(np.int64)] = 1
         row[:] = np.packbits(bits)
     fields, sizes = fields.view(np.uint64), sizes[order]
-    linked, found = _Forest(n), []
-    for i in range(n - 1):
-        # Partners come later in the order of size; none is larger than this set allows.
-        stop = int(np.searchsorted(sizes, sizes[i] * 100 // threshold, "right"))
-        if stop <= i + 1:
-            continue
-        total = sizes[i] + sizes[i + 1:stop]
-        differ = np.bitwise_count(fields[i + 1:stop] ^ fields[i]).sum(axis=1, dtype=np.int64)
-        maybe = (100 + threshold) * differ <= (100 - threshold) * total
-        if sides is not None:
-            maybe &= sides[order[i + 1:stop]] != sides[order[i]]
-        near = np.flatnonzero(maybe)
-        for j in (near[np.argsort(differ[near], kind="stable")] + i + 1).tolist():
-            if linked.top(i) != linked.top(j):
-                a, b = sets[order[i]], sets[order[j]]
-                common = len(a) + len(b) - len(np.union1d(a, b))
-                if 100 * common >= threshold * (len(a) + len(b) - common):
-                    linked.join(i, j)
-                    found.append((int(order[i]), int(order[j])))
+    groups = np.arange(n) if groups is None else np.unique(groups[order], return_inverse=True)[1]
+    by_group = np.argsort(groups, kind="stable")
+    ends = np.searchsorted(groups[by_group], np.arange(n + 1))
+    unreached, found = np.ones(n, dtype=bool), []
+
+    def reach(i: int) -> list[int]:
+        group = by_group[ends[groups[i]]:ends[groups[i] + 1]]
+        unreached[group] = False
+        return group.tolist()
+
+    for first in range(n):
+        waiting = reach(first) if unreached[first] else []
+        while waiting:
+            i = waiting.pop()
+            low, high = np.searchsorted(sizes, [-(-sizes[i] * threshold // 100), sizes[i] * 100 // threshold + 1])
+            others = np.flatnonzero(unreached[low:high]) + low
+            differ = np.bitwise_count(fields[others] ^ fields[i]).sum(axis=1, dtype=np.int64)
+            near = (100 + threshold) * differ <= (100 - threshold) * (sizes[i] + sizes[others])
+            for j in others[near][np.argsort(differ[near], kind="stable")].tolist():
+                if unreached[j]:
+                    a, b = sets[order[i]], sets[order[j]]
+                    common = len(a) + len(b) - len(np.union1d(a, b))
+                    if 100 * common >= threshold * (len(a) + len(b) - common):
+                        found.append((int(order[i]), int(order[j])))
+                        waiting += reach(j)
     return found
 
 
 def _confirm(threshold: int):
-    def confirm(key: tuple, rows: pa.Table) -> pa.Table:
+    def confirm(rows: pa.Table) -> pa.Table:
         ids = rows.column("id").to_numpy()
         sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows.column("shingles")]
-        one, two = key[1].as_py(), key[2].as_py()
-        sides = None if one == two else rows.column("block").to_numpy()
-        pairs = np.array(connecting_links(sets, threshold, sides), dtype=np.int64).reshape(-1, 2)
+        pairs = np.array(connecting_links(sets, threshold, rows.column("known").to_numpy()), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
     return confirm
 
 
+def _blocks(which: str = "true") -> Column:
+    """How many blocks the documents of a group make, by their number and the size of their sets."""
+    which = F.expr(which)
+    return F.ceil(F.greatest(F.sum(F.when(which, F.length("shingles")).otherwise(0)) / (8.0 * BLOCK_SHINGLES),
+                             F.count_if(which) / float(BLOCK_DOCS))).cast("int")
+
+
 def _links(docs: DataFrame, clusters: DataFrame, threshold: int) -> DataFrame:
-    """Confirmed links within clusters; a large cluster is dealt out by pairs of its blocks."""
-    members = docs.join(small_side(clusters, 32), "id").select("cluster", "id", "text") \
-        .mapInArrow(_sets, "cluster long, id long, shingles binary")
-    members = saved(members)
-    blocks = members.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.sum(F.length("shingles")) / (8.0 * BLOCK_SHINGLES),
-                          F.count("*") / float(BLOCK_DOCS))).cast("int").alias("blocks"))
-    large = saved(blocks.where("blocks > 1"))
-    placed = members.join(small_side(large, 32), "cluster", "left") \
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("cluster", F.least("block", "other").alias("one"),
-                F.greatest("block", "other").alias("two"), "block", "id", "shingles")
-    return placed.groupBy("cluster", "one", "two").applyInArrow(_confirm(threshold), "a long, b long")
+    """Confirmed links within clusters."""
+    members = saved(docs.join(small_side(clusters, 32), "id").select("cluster", "id", "text")
+                    .mapInArrow(_sets, "cluster long, id long, shingles binary"))
+    large = saved(members.groupBy("cluster").agg(_blocks().alias("blocks"), F.count("*").alias("n")).where("blocks > 1"))
+    placed = members.join(small_side(large, 32), "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    shown = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.lit(1), (F.col("n") / SHOWN).cast("long"))) == 0
+    seen = placed.withColumn("block", F.explode(F.when((F.col("blocks") > 1) & shown, every).otherwise(F.array("block"))))
+    confirm = lambda df, *keys: df.select(*keys, "id", "known", "shingles").groupBy(*keys).applyInArrow(_confirm(threshold), "a long, b long")
+    links = saved(confirm(seen.withColumn("known", F.col("id")), "cluster", "block"))
+    if large.isEmpty():
+        return links
+    known = saved(placed.where("blocks > 1").join(connected_components(links), "id", "left")
+                  .withColumn("known", F.coalesce("component", "id")))
+    most = known.groupBy("cluster", "known").count().groupBy("cluster").agg(F.max_by("known", "count").alias("most"))
+    known = known.join(most, "cluster").withColumn("outside", F.col("known") != F.col("most"))
+    outer = saved(known.groupBy("cluster").agg(_blocks("outside").alias("outer")).where("outer > 0"))
+    known = saved(known.join(small_side(outer, 32), "cluster").select("cluster", "id", "known", "outside", "blocks", "block", "outer", "shingles"))
+    theirs = known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("outer") - 1)))
+    outsiders = known.where("outside").withColumn("other", F.pmod(F.xxhash64("id", F.lit(2)), F.col("outer")).cast("int")) \
+        .withColumn("block", F.explode(every))
+    return links.unionByName(confirm(theirs.unionByName(outsiders), "cluster", "block", "other"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

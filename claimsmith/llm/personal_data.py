@@ -15,8 +15,10 @@ their digits. Credentials have no fixed form, so they are learned without labell
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -106,9 +108,11 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[i
     of one of ``spans`` is none; it may hold one, such as digits that pass for a card number."""
     if not _DIGIT.search(text) and "IA" not in text:
         return
+    starts, reach = [a for a, _, _ in spans], list(accumulate((b for _, _, b in spans), max))
     for m in _CANDIDATE.finditer(text):
-        if all(b <= m.start() or m.end() <= a or m.start() <= a and b <= m.end() and m.span() != (a, b)
-               for a, _, b in spans):
+        # Only these can overlap: they start before its end, and one of them or of those before ends after its start.
+        near = spans[bisect_right(reach, m.start()):bisect_left(starts, m.end())]
+        if all(b <= m.start() or m.start() <= a and b <= m.end() and m.span() != (a, b) for a, _, b in near):
             before = text[max(0, m.start() - 16):m.start()]
             yield m.start(), m.end(), _votes(m[0], before), _features(m[0], before)
 

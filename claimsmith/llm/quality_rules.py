@@ -4,9 +4,10 @@ Every document gets counts (words, symbols, repeated lines and words, capitals)
 rates. The rates of each language and source are summed up in quantile sketches, which merge across
 partitions. A rate is an outlier if it lies further above the upper quartile than ``FENCE`` times
 the distance between the quartiles, or than a least distance where the quartiles nearly coincide.
-A group with under ``LEAST_DOCS`` documents takes the thresholds of its language, a language with
-that few those of the whole corpus: their sketches are merged from the groups'. The thresholds are
-then joined to the documents.
+A group's thresholds are blended with those of its language, and these with those of the whole corpus,
+whose sketches are merged from the groups'. The wider ones weigh as much as ``PRIOR_DOCS`` documents, so
+small groups lean on them and no group's thresholds jump as it grows. The thresholds are then joined to
+the documents.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from claimsmith.llm import words as W
 from claimsmith.llm.frames import saved, small_side
 
 FENCE = 6.0
-LEAST_DOCS = 200
+PRIOR_DOCS = 200
 #: The rates and the least distance above the upper quartile at which each is an outlier.
 RATES = {"symbol_rate": 0.05, "dup_line_rate": 0.3, "repeat_rate": 0.2, "capital_rate": 0.3, "word_length": 6.0}
 
@@ -114,8 +115,9 @@ def _thresholds(counted: DataFrame) -> DataFrame:
     by_lang = fences(sketches.groupBy("lang").agg(*merged), "lang").withColumnRenamed("lang", "l")
     overall = fences(sketches.agg(*merged).where("n > 0"))
     joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).join(F.broadcast(overall))
-    return joined.select("lang", "source", F.when(F.col("by_lang_source.n") >= LEAST_DOCS, F.col("by_lang_source"))
-                         .when(F.col("by_lang.n") >= LEAST_DOCS, F.col("by_lang")).otherwise(F.col("by")).alias("most"))
+    blend = lambda near, wide, rate: (F.col(f"{near}.n") * F.col(f"{near}.{rate}") + PRIOR_DOCS * wide) / (F.col(f"{near}.n") + PRIOR_DOCS)
+    return joined.select("lang", "source", F.struct(*(
+        blend("by_lang_source", blend("by_lang", F.col(f"by.{r}"), r), r).alias(r) for r in RATES)).alias("most"))
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from claimsmith.llm import (byte_bpe, chat_format, components, contamination, languages, near_duplicates,
+from claimsmith.llm import (byte_bpe, chat_format, contamination, languages, near_duplicates,
                             personal_data, quality_model, quality_rules, repeated_text, token_counts)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,16 +56,6 @@ def _reachable(links: list[tuple[int, int]], ids: list[int]) -> dict[int, int]:
     return least
 
 
-def test_components_of_chains_stars_and_loops(spark):
-    rng = random.Random(3)
-    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(5, 5)] \
-        + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)]
-    got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
-    proper = [x for x in links if x[0] != x[1]]
-    assert got == _reachable(proper, sorted({i for x in proper for i in x}))
-    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
-
-
 @pytest.mark.parametrize("block", [4000, 5])
 def test_near_duplicates_equal_all_pairs(docs, texts, block, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block)  # 5: the large group is split
@@ -81,6 +71,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts, block, monkeypatch):
                    **{i: (len(sets[i]), least[i], least[i] == i) for i in range(1, len(sets))}}
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(monkeypatch):
+    rng = np.random.Generator(np.random.PCG64(1))
+    base = np.unique(rng.integers(0, 2**63, 300, dtype=np.uint64))
+    compared, count = [], np.bitwise_count
+    monkeypatch.setattr(near_duplicates.np, "bitwise_count", lambda x: compared.append(len(x)) or count(x))
+    for n in (200, 2000):
+        compared.clear()
+        sets = [np.unique(np.append(base[rng.random(len(base)) > 0.02], rng.integers(0, 2**63, 4, dtype=np.uint64))) for _ in range(n)]
+        assert len(near_duplicates.connecting_links(sets, 85)) == n - 1
+        assert sum(compared) < 3 * n
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(12)
     one, two, three = (" ".join(_prose(rng, 60)) for _ in range(3))
@@ -131,6 +133,14 @@ def test_quality_counts_and_thresholds(spark, docs, texts):
     assert quality_rules.apply_quality_rules(docs).count() == len(texts)
 
 
+def test_thresholds_change_little_as_a_group_grows(spark):
+    rng = random.Random(15)
+    rows = [(_prose(rng, 60), "xx", "large") for _ in range(1000)] + [([w.upper() for w in _prose(rng, 60)], "xx", "small") for _ in range(201)]
+    docs = spark.createDataFrame([(i, " ".join(w), lang, source, "") for i, (w, lang, source) in enumerate(rows)], SCHEMA)
+    got = [{r.doc_id: r.kept for r in quality_rules.apply_quality_rules(docs.where(f"doc_id < {n}")).collect()} for n in (1199, 1200, 1201)]
+    assert got[0].items() <= got[1].items() <= got[2].items()
+
+
 @pytest.mark.parametrize("share", [0.0, 0.1, 0.2])
 def test_contamination_finds_edited_passages(spark, share):
     rng = random.Random(int(share * 100))
@@ -154,6 +164,16 @@ def test_contamination_finds_edited_passages(spark, share):
         assert left.count() == len(rows) - len({d for d, _ in found})
 
 
+def test_short_items_are_found_unchanged(spark):
+    rows = [(1, "so we met Old Blue eyes again"), (2, "old grey eyes"), (3, "blue"), (4, "a b c d"), (5, "a b x d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "old blue EYES"), (8, "Blue"), (9, "a b c d"), (10, " ")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in contamination.contaminated_passages(docs, bench).collect()}
+    assert got == {(1, 7, 0), (1, 8, 0), (3, 8, 0), (4, 9, 0)}
+    assert contamination.drop_contaminated(docs, bench).count() == 5
+    assert {r.doc_id for r in contamination.drop_contaminated(docs, bench, least_words=3).collect()} == {2, 3, 5}
+
+
 def test_languages_on_held_out_texts(spark, docs):
     rng, kinds = random.Random(2), {"aa": SYLLABLES[:8], "bb": SYLLABLES[7:]}
     rows = [(i, " ".join("".join(rng.choices(kinds[lang], k=2)) for _ in range(25)), lang)
@@ -252,6 +272,29 @@ def test_personal_data_spans(spark):
     assert redacted[0] == "password=[SECRET] and so on" and redacted[101] is None and redacted[104] == dict(rows)[104]
 
 
+def test_reliability_tells_good_labelers_from_bad():
+    # Made-up votes: a third are credentials. The first two labelers are right in 9 of 10 cases, the others guess.
+    rng, counts = random.Random(14), collections.Counter()
+    for _ in range(6000):
+        true = rng.random() < 1 / 3
+        votes = [true if rng.random() < 0.9 else not true for _ in range(2)] + [rng.random() < 0.5 for _ in range(2)]
+        counts["".join(str(int(v)) for v in votes), f"{int(true)}000000"] += 1
+    model = personal_data.fit_span_model([(*k, n) for k, n in sorted(counts.items())])
+    gain = [right - wrong for right, wrong in model.reliability.values()]
+    assert min(gain[:2]) > 0.6 and max(gain[2:]) < 0.25
+    assert model.accepts("1000000") and not model.accepts("0000000")
+
+
+def test_candidates_of_a_long_text_full_of_spans():
+    # Made up: addresses and tokens in turn. Twice the text may take about twice the time, not four times.
+    piece = "host 10.0.0.1 key4word77 me@mail.example.com 4a5b6c7d8e9f "
+    spans = personal_data.base_spans(piece)
+    want = [(a, b) for a, b, *_ in personal_data.candidates(piece, spans)]
+    text = piece * 20000
+    got = [(a, b) for a, b, *_ in personal_data.candidates(text, personal_data.base_spans(text))]
+    assert got == [(a + i * len(piece), b + i * len(piece)) for i in range(20000) for a, b in want] and want
+
+
 def test_base_spans_equal_plain_patterns():
     rng = random.Random(9)
     marks = ["a", "@", "@", ".", ".", "-", "1", "2", "0", "4539", "+1", " ", "(", ")", "é", "b.c", "_", "1.2.3.4"]
