@@ -5,7 +5,7 @@ can affect are the undated licences with a chain (class, agent, alias) whose loo
 received a record; only those are re-evaluated, over every landed record of every key of
 those licences, so a record that changes a licence's candidates (an earlier valid date,
 or an agent record that removes the chain) is applied and nothing else is touched.
-Malformed dates are quarantined. A licence's fill is recorded only when its chosen date
+Malformed dates are quarantined, until a later record removes their chain. A licence's fill is recorded only when its chosen date
 changes, so the time stamped on it is the time of its last change. The licence table
 itself is read as it stands; a licence is filled only while its own received date is
 missing, so dates set by anyone else are never overwritten.
@@ -22,13 +22,15 @@ from claimsmith.params import BackfillParams
 from claimsmith.plans.backfill import (
     CORRECTED_CLASSES, LEGACY_CLASSES, _chains, malformed_candidates, received_date_candidates,
 )
-from claimsmith.sources.schemas import LEGACY_RECEIVED, QUARANTINE
+from claimsmith.sources.schemas import LEGACY_RECEIVED
 from claimsmith.streaming.runner import (
     BATCH, UPDATED_AT, JobPaths, _log, latest_rows, read_feed, start, write_batch,
 )
 
 FILLS = T.StructType([T.StructField("license_id", T.LongType()),
                       T.StructField("received_date", T.DateType())])
+SET_ASIDE = T.StructType([T.StructField("license_id", T.LongType()),
+                          T.StructField("raw_dates", T.ArrayType(T.StringType()))])
 
 
 def backfill_query(spark: SparkSession, legacy_feed: str, license: DataFrame,
@@ -53,7 +55,8 @@ def backfill_query(spark: SparkSession, legacy_feed: str, license: DataFrame,
         records = landed.join(their_keys, "pridno", "left_semi")
         cands = received_date_candidates(license.join(touched, "license_id", "left_semi"),
                                          license_class, agent, identity_alias, records, p)
-        write_batch(malformed_candidates(cands), quarantine_path, batch_id)
+        bad = touched.join(malformed_candidates(cands), "license_id", "left")
+        write_batch(bad.groupBy("license_id").agg(F.collect_set("st_raw_date").alias("raw_dates")), quarantine_path, batch_id)
         best = (touched.join(cands.where(F.col("st_received_date").isNotNull()), "license_id", "left")
                 .groupBy("license_id").agg(F.min("st_received_date").alias("received_date")))
         before = _fills_before(spark, fills_path, batch_id)
@@ -91,4 +94,6 @@ def backfill_table(spark: SparkSession, license: DataFrame, paths: JobPaths,
 
 
 def quarantine_table(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    return _log(spark, paths.output("quarantine"), QUARANTINE).select(*QUARANTINE.fieldNames()).distinct()
+    """The malformed dates that each licence has among its candidates as of its latest change."""
+    return latest_rows(spark, paths.output("quarantine"), SET_ASIDE, ["license_id"]) \
+        .select("license_id", F.explode("raw_dates").alias("st_raw_date"))
