@@ -202,7 +202,7 @@ _SERVICE = [("paid", "service_paid_amount"), ("billed", "service_billed_amount")
             ("allowed", "service_allowed_amount")]
 
 
-def _per_claim_measures(rows: DataFrame) -> DataFrame:
+def _per_claim_measures(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """First level: one row per group and claim id with weighted partial sums."""
     med = is_medical_form("form_type")
     rx = is_pharmacy_form("form_type")
@@ -223,7 +223,7 @@ def _per_claim_measures(rows: DataFrame) -> DataFrame:
                  F.sum(F.when(med, v)).alias(f"svc_ttl_{label}_med"),
                  F.sum(F.when(rx, v)).alias(f"svc_ttl_{label}_rx")]
     return (rows.withColumn("month_date_id", F.col("incurred_from_month_id"))
-            .groupBy(*GROUP_KEY, "claim_id").agg(*aggs))
+            .groupBy(*GROUP_KEY, *by, "claim_id").agg(*aggs))
 
 
 def _sum_cols() -> list[str]:
@@ -231,7 +231,7 @@ def _sum_cols() -> list[str]:
             ("total_med_claim_count", "total_rx_claim_count")]
 
 
-def _finish(groups: DataFrame, p: ReportParams) -> DataFrame:
+def _finish(groups: DataFrame, p: ReportParams, by: tuple[str, ...] = ()) -> DataFrame:
     out = []
     for f in CLAIM_METRICS.fields:
         if f.name == "snapshot_dt_tm":
@@ -240,18 +240,19 @@ def _finish(groups: DataFrame, p: ReportParams) -> DataFrame:
             out.append(F.lit(p.client_schema).alias(f.name))
         else:
             out.append(F.col(f.name).cast(f.dataType).alias(f.name))
-    return groups.select(*out)
+    return groups.select(*out, *by)
 
 
 def claim_metrics_from(claims: DataFrame, lines: DataFrame, mm: DataFrame, p: ReportParams,
-                       single_match: bool = False) -> DataFrame:
-    """Claim metrics over any claim side (raw claims, or eligible claim rows)."""
-    per_claim = _per_claim_measures(_weighted_rows(claims, lines, mm, p, single_match))
-    groups = per_claim.groupBy(*GROUP_KEY).agg(
+                       single_match: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Claim metrics over any claim side (raw claims, or eligible claim rows); ``by`` names columns of
+    it that split the groups further and follow the usual columns."""
+    per_claim = _per_claim_measures(_weighted_rows(claims, lines, mm, p, single_match), by)
+    groups = per_claim.groupBy(*GROUP_KEY, *by).agg(
         F.count_if("has_med").alias("total_med_claim_count"),
         F.count_if("has_rx").alias("total_rx_claim_count"),
         *[F.sum(c).alias(c) for c in _sum_cols()])
-    return _finish(groups, p)
+    return _finish(groups, p, by)
 
 
 def claim_metrics(claims: DataFrame, lines: DataFrame, mm: DataFrame, p: ReportParams,

@@ -21,7 +21,7 @@ execution broadcasts once their measured size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsmith.functions.columns import (
@@ -29,7 +29,7 @@ from claimsmith.functions.columns import (
 )
 from claimsmith.operators.changes import update_from
 from claimsmith.params import ReportParams
-from claimsmith.plans.claims import member_month_filter
+from claimsmith.plans.claims import claim_metrics_from, member_month_filter
 from claimsmith.sources.schemas import PAYER_METRICS
 
 ROLLUP_KEY = ["population_id", "source_description", "month_date_id", "member_enrolled_ind"]
@@ -105,11 +105,13 @@ def payer_pmpm_keyed(mm: DataFrame, claim_metrics: DataFrame, p: ReportParams) -
     return pmpm_from_counts(member_month_counts_keyed(mm, p), claim_metrics, p)
 
 
-def pmpm_from_counts(counts: DataFrame, claim_metrics: DataFrame, p: ReportParams) -> DataFrame:
-    """The report before its feed updates, from member month counts keyed by month id."""
+def pmpm_from_counts(counts: DataFrame, claim_metrics: DataFrame, p: ReportParams,
+                     by: tuple[str, ...] = ()) -> DataFrame:
+    """The report before its feed updates, from member month counts keyed by month id. ``by`` names
+    report columns that both inputs are split by as well."""
     cm = claim_metrics.where(F.col("member_enrolled_ind") == 1).drop(
         "snapshot_dt_tm", "client_schema", "member_enrolled_ind")
-    j = counts.join(cm, REPORT_KEY, "left")
+    j = counts.join(cm, [*REPORT_KEY, *by], "left")
     values = {
         "snapshot_dt_tm": F.lit(p.now).cast("timestamp_ntz"),
         "client_schema": F.lit(p.client_schema),
@@ -129,6 +131,8 @@ def pmpm_from_counts(counts: DataFrame, claim_metrics: DataFrame, p: ReportParam
             values[f"{kind}_total_{label}_amount"] = total
             values[f"{kind}_{label}_pmpm"] = rounded_ratio(total, members, 2, 2)
             values[f"{kind}_service_{label}_amount"] = F.col(f"svc_ttl_{label}_{suffix}")
+    for c in by:
+        values.pop(c)
     for c in ZERO_COUNTS:
         values[c] = F.lit(0)
     for c in ZERO_RATES:
@@ -203,7 +207,12 @@ def report_from(counts: DataFrame, claim_metrics: DataFrame, admissions: DataFra
                 visits: DataFrame, p: ReportParams) -> DataFrame:
     """The payer report from its four per-group inputs: member month counts keyed by month
     id, claim metrics, the admission roll-up and the visit roll-up."""
-    report = pmpm_from_counts(counts, claim_metrics, p)
+    return _with_feeds(pmpm_from_counts(counts, claim_metrics, p), claim_metrics, admissions, visits, p)
+
+
+def _with_feeds(report: DataFrame, claim_metrics: DataFrame, admissions: DataFrame, visits: DataFrame,
+                p: ReportParams) -> DataFrame:
+    """The report with admissions, visits and claims without coverage filled in."""
     adm = admissions.where(F.col("member_enrolled_ind") == 1)
     report = update_from(report, adm, REPORT_KEY, {
         "acute_admit_count": "acute_admit_count", "acute_days": "acute_days",
@@ -222,6 +231,32 @@ def report_from(counts: DataFrame, claim_metrics: DataFrame, admissions: DataFra
     return report.drop("month_date_id")
 
 
+def payer_metrics_by_benefit(mm: DataFrame, claims: DataFrame, lines: DataFrame, claim_metrics: DataFrame,
+                             admissions: DataFrame, encounters: DataFrame, p: ReportParams) -> DataFrame:
+    """The payer report split by the benefit that members hold in a source and month: 'medical',
+    'pharmacy' or 'both', over all their payers and however the feeds write it.
+
+    Member months and claim totals are those of the members with that benefit. Admissions, visits and
+    claims without coverage (from ``claim_metrics``) know no benefit and repeat the payer report's values.
+    """
+    holds = lambda word: F.coalesce(F.max(contains_ignore_case("benefit_type", word)), F.lit(False))
+    member = ["population_id", "source_description", "month_date_id", "empi_id"]
+    rows = (mm.where(member_month_filter(p, p.enrollment_sources))
+            .withColumnsRenamed({"claim_source_description": "source_description", "payer_name": "payer"})
+            .groupBy(*member, "payer").agg(holds("medical").alias("med"), holds("pharm").alias("ph")))
+    anywhere = Window.partitionBy(*member)  # a member's payers of one source and month
+    med, ph = (F.max(c).over(anywhere) for c in ("med", "ph"))
+    rows = rows.withColumn("benefit_type", F.when(med & ph, "both").when(med, "medical").when(ph, "pharmacy")) \
+        .where("benefit_type is not null")
+    counts = rows.groupBy("population_id", "source_description", "payer", "month_date_id", "benefit_type").agg(
+        F.count_if("med").alias("medical_member_months"), F.count_if("ph").alias("pharmacy_member_months"))
+    held = rows.select(*member, "benefit_type").distinct().withColumnRenamed("month_date_id", "incurred_from_month_id")
+    theirs = claims.join(held, ["population_id", "source_description", "incurred_from_month_id", "empi_id"])
+    by = ("benefit_type",)
+    report = pmpm_from_counts(counts, claim_metrics_from(theirs, lines, mm, p, by=by), p, by)
+    return _with_feeds(report, claim_metrics, admission_rollup(admissions, p), visit_rollup(encounters, p), p)
+
+
 __all__ = ["payer_member_months", "member_month_counts", "member_month_counts_approx",
            "payer_pmpm", "admission_rollup", "visit_rollup", "uncovered_claim_counts",
-           "payer_metrics", "month_id"]
+           "payer_metrics", "payer_metrics_by_benefit", "month_id"]

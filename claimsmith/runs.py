@@ -185,6 +185,15 @@ def payer_metrics_eligible_claims(spark: SparkSession, tables_dir: str) -> DataF
     return _payer_report(spark, tables_dir, "eligible_claims")
 
 
+def payer_metrics_by_benefit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payer report split by the benefit members hold, kept in a table of its own."""
+    t = Tables(spark, tables_dir)
+    report = payer.payer_metrics_by_benefit(
+        t.di_pr_member_months, t.ph_f_claim, t.ph_f_claim_detail, _claim_snapshot(spark, tables_dir, "standard", fresh=False),
+        t.di_f_agg_hosp_adm, t.di_f_agg_encounter_detail, P)
+    return reporting.store_report(spark, report, "di_f_agg_payer_metrics_by_benefit", P, reporting.dataset_namespace(tables_dir))
+
+
 # --- coverage ----------------------------------------------------------------------------
 
 
