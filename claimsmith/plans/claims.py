@@ -96,9 +96,13 @@ def match_enrollment(claims: DataFrame, eligible_mm: DataFrame) -> DataFrame:
 
 def match_enrollment_counts(claims: DataFrame, counts: DataFrame) -> DataFrame:
     """``match_enrollment`` against enrolment already reduced by ``enrollment_match_counts``."""
-    c = (claims.where(not_denied("claim_status"))
-         .withColumn("month_date_id", F.col("incurred_from_month_id")))
-    joined = c.join(counts, MATCH_KEY, "left")
+    return with_match_count(claims.where(not_denied("claim_status"))
+                            .withColumn("month_date_id", F.col("incurred_from_month_id")), counts)
+
+
+def with_match_count(claims: DataFrame, counts: DataFrame) -> DataFrame:
+    """Claim rows keyed by ``MATCH_KEY`` with ``match_count`` and ``member_enrolled_ind`` attached."""
+    joined = claims.join(counts, MATCH_KEY, "left")
     match_count = (F.when(is_medical_form("form_type"), F.coalesce("n_medical", F.lit(0)))
                    .when(is_pharmacy_form("form_type"), F.coalesce("n_pharmacy", F.lit(0)))
                    .otherwise(F.lit(0))).cast("long")

@@ -1,7 +1,7 @@
 """The received-date backfill kept current as legacy received-date records arrive.
 
-Each micro-batch of legacy records is first landed in an append-only log. The licences it
-can affect are the undated licences with a chain (class, agent, alias) whose lookup key
+Each micro-batch of legacy records is first landed in an append-only log, dealt into buckets by
+legacy number; later batches read only the buckets they need. The licences it can affect are the undated licences with a chain (class, agent, alias) whose lookup key
 received a record; only those are re-evaluated, over every landed record of every key of
 those licences, so a record that changes a licence's candidates (an earlier valid date,
 or an agent record that removes the chain) is applied and nothing else is touched.
@@ -24,9 +24,10 @@ from claimsmith.plans.backfill import (
 )
 from claimsmith.sources.schemas import LEGACY_RECEIVED
 from claimsmith.streaming.runner import (
-    BATCH, UPDATED_AT, JobPaths, _log, latest_rows, read_feed, start, write_batch,
+    BATCH, BUCKET, UPDATED_AT, JobPaths, _log, latest_rows, read_feed, rows_of_keys, start, write_batch,
 )
 
+LANDED = T.StructType([*LEGACY_RECEIVED.fields, T.StructField(BUCKET, T.IntegerType())])
 FILLS = T.StructType([T.StructField("license_id", T.LongType()),
                       T.StructField("received_date", T.DateType())])
 SET_ASIDE = T.StructType([T.StructField("license_id", T.LongType()),
@@ -45,14 +46,13 @@ def backfill_query(spark: SparkSession, legacy_feed: str, license: DataFrame,
         .select("license_id", "lookup_key")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, landed_path, batch_id)
-        landed = _log(spark, landed_path, LEGACY_RECEIVED).where(F.col(BATCH) <= batch_id) \
-            .select(*LEGACY_RECEIVED.fieldNames())
+        write_batch(batch, landed_path, batch_id, bucket_by=["pridno"])
+        landed = _log(spark, landed_path, LANDED).where(F.col(BATCH) <= batch_id)
         keys = batch.select(F.col("pridno").alias("lookup_key")).distinct()
         touched = chains.join(keys, "lookup_key", "left_semi").select("license_id").distinct()
         their_keys = chains.join(touched, "license_id", "left_semi") \
-            .select(F.col("lookup_key").alias("pridno")).distinct()
-        records = landed.join(their_keys, "pridno", "left_semi")
+            .select(F.col("lookup_key").alias("pridno")).distinct().persist()
+        records = rows_of_keys(landed, their_keys, ["pridno"]).select(*LEGACY_RECEIVED.fieldNames())
         cands = received_date_candidates(license.join(touched, "license_id", "left_semi"),
                                          license_class, agent, identity_alias, records, p)
         bad = touched.join(malformed_candidates(cands), "license_id", "left")
@@ -65,6 +65,7 @@ def backfill_query(spark: SparkSession, legacy_feed: str, license: DataFrame,
                    .where(~F.col("received_date").eqNullSafe(F.col("prev")))
                    .select("license_id", "received_date"))
         write_batch(changed, fills_path, batch_id)
+        their_keys.unpersist()
 
     writer = legacy.writeStream.foreachBatch(sink)
     return start(writer, paths.checkpoint("legacy"), available_now)

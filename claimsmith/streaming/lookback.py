@@ -7,8 +7,8 @@ days the member had professional claims. The job keeps exactly that, as a day pr
 1. Repeated claim rows are removed by a streaming de-duplication on the distinct claim row
    (Rx) or member day (professional), whose state is spread by that row, not by member.
 2. Each micro-batch is pre-aggregated to one row per member key, kind and day (map-side
-   combined), and appended to the profile log as partition ``batch_id``.
-3. Only the member keys the batch touched are re-evaluated: their bucket counts over the
+   combined), and appended to the profile log, which is dealt into buckets by member key.
+3. Only the member keys the batch touched are re-evaluated, and only their buckets read: their bucket counts over the
    profile before and after the batch (the batch bucket logic, in the JVM) are subtracted
    and the difference, summed per source and population, goes to an additive change log.
 
@@ -32,7 +32,7 @@ from claimsmith.plans.lookback import (
 )
 from claimsmith.sources.schemas import PH_F_CLAIM
 from claimsmith.streaming.runner import (
-    BATCH, JobPaths, _log, read_feed, start, summed_rows, write_batch,
+    BATCH, BUCKET, JobPaths, _log, read_feed, rows_of_keys, start, summed_rows, write_batch,
 )
 
 SHARE_KEY = ["source_description", "population_id"]
@@ -48,6 +48,7 @@ PROFILE = T.StructType([
     T.StructField("empi_id", T.StringType()), T.StructField("population_id", T.StringType()),
     T.StructField("source_description", T.StringType()), T.StructField("is_rx", T.BooleanType()),
     T.StructField("day", T.DateType()), T.StructField("n", T.LongType()),
+    T.StructField(BUCKET, T.IntegerType()),
 ])
 
 
@@ -80,13 +81,6 @@ def _share_counts(profile: DataFrame, within_days: int) -> DataFrame:
         F.sum(F.col("none") * n).alias("none"))
 
 
-def _touched(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """Profile rows of the member keys in ``keys`` (NULL keys match NULL keys)."""
-    k = keys.select(*[F.col(c).alias(f"__{c}") for c in MEMBER_KEY])
-    cond = [log[c].eqNullSafe(k[f"__{c}"]) for c in MEMBER_KEY]
-    return log.join(k, cond, "left_semi")
-
-
 def lookback_query(spark: SparkSession, claims_feed: str, p: LookbackParams, paths: JobPaths,
                    files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     claims = read_feed(spark, claims_feed, PH_F_CLAIM, files_per_trigger)
@@ -95,10 +89,11 @@ def lookback_query(spark: SparkSession, claims_feed: str, p: LookbackParams, pat
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         days = batch.groupBy(*MEMBER_KEY, "is_rx", "day").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(days, profile_path, batch_id)
+        write_batch(days, profile_path, batch_id, bucket_by=MEMBER_KEY)
         log = _log(spark, profile_path, PROFILE).where(F.col(BATCH) <= batch_id)
         # The touched members' profile rows serve both the before and the after counts.
-        mine = _touched(log, days.select(*MEMBER_KEY).distinct()).persist()
+        new = log.where(F.col(BATCH) == batch_id)
+        mine = rows_of_keys(log, new, MEMBER_KEY).persist()
         before = _share_counts(mine.where(F.col(BATCH) < batch_id), p.within_days)
         after = _share_counts(mine, p.within_days)
         negated = before.select(*SHARE_KEY,
