@@ -89,7 +89,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
                         _digest(written(base)).alias("base_sha256"), written(F.col("spans")).alias("spans"),
-                        count("secret").alias("n_secret"))
+                        count("secret").alias("n_secret"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
