@@ -187,18 +187,21 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_co
         .withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray] | None = None, text_col: str = "text",
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang",
                     languages: set[str] | None = None) -> DataFrame:
-    """Return the rows of ``docs`` whose text has one of ``languages`` or, by default, any language
-    at all. Every text with a letter has one, so that takes no prototypes and no comparison; texts that are
-    null or without a letter go. Rows stay as they are, all columns included."""
-    if languages is None:
-        return docs.where(F.col(text_col).rlike(r"\p{L}"))
-    shared = docs.sparkSession.sparkContext.broadcast(Identifier(prototypes or {}))
+    """Identify the language of every text, write it to ``lang_col`` in place of what is there, and return
+    the rows whose text has one of ``languages`` or, by default, any language at all.
+
+    Texts that are null or without a letter have none and go. Without prototypes, all others are ``und``.
+    The other columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(Identifier(prototypes))
+    docs = docs.withColumn(lang_col, F.col(lang_col).cast("string"))
+    place = docs.columns.index(lang_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _texts(batches, text_col):
             lang, _ = shared.value.identify(texts)
-            yield rows.filter(pa.array([x in languages for x in lang], pa.bool_()))
+            rows = rows.set_column(place, lang_col, pa.array(lang.tolist(), pa.string()))
+            yield rows if languages is None else rows.filter(pa.array([x in languages for x in lang], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(F.col(text_col).rlike(r"\p{L}")).mapInArrow(keep, docs.schema)

@@ -20,11 +20,10 @@ LANGUAGES: set[str] | None = None  # name some to keep only documents identified
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of ``LANGUAGES``. By default every language is welcome, and only
-    documents without any go: null texts and texts without a letter."""
+    """Identify the language of each text and keep it in ``lang``. Documents in none of ``LANGUAGES`` go;
+    by default every language is welcome, and only null texts and texts without a letter go."""
     let_workers_import(spark)
-    prototypes = None if LANGUAGES is None else languages.learn_prototypes(docs)
-    return languages.keep_identified(docs, prototypes, languages=LANGUAGES)
+    return languages.keep_identified(docs, languages.learn_prototypes(docs), languages=LANGUAGES)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +58,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text. ``n_bytes`` counts the bytes that its tokens decode to."""
+    """Encode each text. ``n_bytes`` counts the bytes that its tokens decode to; ``lang`` is its language."""
     let_workers_import(spark)
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_BPE_FILE))
-    return byte_bpe.encode_and_decode(docs, ranks).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                                                          F.octet_length("decoded").alias("n_bytes"))
+    named = docs.select(F.struct("doc_id", "lang").alias("name"), "text")
+    return byte_bpe.encode_and_decode(named, ranks, id_col="name").select(
+        "name.doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.octet_length("decoded").alias("n_bytes"), "name.lang")
 
 
 STAGES = [

@@ -189,6 +189,17 @@ def test_languages_on_held_out_texts(spark, docs):
     assert {r.lang_pred for r in languages.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_every_kept_document_carries_its_language(spark):
+    # The words are made up; one text in six has no label or a wrong one.
+    rng, kinds = random.Random(4), {"aa": SYLLABLES[:8], "bb": SYLLABLES[7:]}
+    true = {i: "aa" if i % 2 else "bb" for i in range(240)}
+    label = lambda i: None if i % 12 == 0 else "aa" if i % 12 == 4 else true[i]
+    rows = [(i, " ".join("".join(rng.choices(kinds[lang], k=2)) for _ in range(40)), label(i)) for i, lang in true.items()]
+    docs = spark.createDataFrame([*rows, (-1, "12 !", "aa")], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert set(kept) == set(true) and sum(kept[i] == lang for i, lang in true.items()) >= 235
+
+
 def test_copies_of_a_text_count_once_in_its_language(spark):
     rows = [("ka lo mi", "aa")] * 300 + [("ter san do", "aa"), ("vi ru pel", "bb")]
     once = languages.learn_prototypes(spark.createDataFrame(sorted(set(rows)), "text string, lang string"))
