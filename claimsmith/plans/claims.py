@@ -14,10 +14,10 @@ Semantics kept from the legacy reporting job:
 
 Scale design: enrolment is reduced to one row per member, population, source and month
 holding the number of medical and pharmacy rows, so the claim join is many-to-one and
-never multiplies claim rows; the multiplicity becomes a weight. Service lines are
-rolled up per claim before the join. The two distinct claim counts are computed by a
-two-level aggregation (per claim, then per group) instead of Spark's row-expanding
-distinct rewrite, and the per-group step is pre-aggregated on the map side.
+never multiplies claim rows; the multiplicity becomes a weight. Only claims of the reported
+population and sources are looked up there. Claims and service lines are then dealt out by
+claim, once each: the lines are added up, joined and counted per claim where they are, and
+only totals per group move again.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ from claimsmith.functions.columns import (
     not_denied, not_in_list,
 )
 from claimsmith.params import ReportParams
-from claimsmith.sources.schemas import CLAIM_METRICS, columns
+from claimsmith.sources.schemas import CLAIM_METRICS
 
+CLAIM_KEY = ["population_id", "source_description", "claim_id"]
 LINE_KEY = ["population_id", "claim_id", "empi_id", "source_description"]
 GROUP_KEY = ["population_id", "source_description", "month_date_id", "member_enrolled_ind"]
 MATCH_KEY = ["empi_id", "population_id", "source_description", "month_date_id"]
@@ -42,6 +43,11 @@ def _population(c: str, population_id: str | None) -> Column:
     return F.lit(True) if population_id is None else (F.col(c) == F.lit(population_id))
 
 
+def _reported(p: ReportParams) -> Column:
+    """Rows of the reported population and sources; only these have enrolment and service lines."""
+    return _population("population_id", p.population_id) & in_list("source_description", p.sources)
+
+
 def member_month_filter(p: ReportParams, sources) -> Column:
     """Enrolment rows the reports use: population, plan, listed source, month range and
     no CMS exclusion (a NULL exclusion flag drops the row as well)."""
@@ -122,18 +128,16 @@ def service_line_totals(lines: DataFrame, p: ReportParams) -> DataFrame:
     """Per population, claim, member and source: distinct line numbers and exact sums of
     non-denied lines of the listed sources (decimal, not yet converted).
 
-    The distinct count is the size of the claim's set of line numbers (NULLs left out). A
-    claim's set is bounded by its own lines, and it is combined map-side, so the lines are
-    shuffled once by claim, instead of twice as a distinct-count plan would.
+    The lines are shuffled once, as they are, by ``CLAIM_KEY``. Line numbers and then members are
+    added up in place, and the result stays dealt out by claim.
     """
-    cond = (_population("population_id", p.population_id)
-            & in_list("source_description", p.sources)
-            & not_denied("service_status"))
-    return (lines.where(cond).groupBy(*LINE_KEY)
-            .agg(F.size(F.collect_set("line_number")).cast("long").alias("service_line_count"),
-                 F.sum("paid_amount").alias("service_paid_amount"),
-                 F.sum("billed_amount").alias("service_billed_amount"),
-                 F.sum("service_allowed_amount").alias("service_allowed_amount")))
+    cond = _reported(p) & not_denied("service_status")
+    amounts = {"service_paid_amount": "paid_amount", "service_billed_amount": "billed_amount",
+               "service_allowed_amount": "service_allowed_amount"}
+    per_number = (lines.where(cond).select(*LINE_KEY, "line_number", *amounts.values()).repartition(*CLAIM_KEY)
+                  .groupBy(*LINE_KEY, "line_number").agg(*[F.sum(c).alias(name) for name, c in amounts.items()]))
+    return per_number.groupBy(*LINE_KEY).agg(F.count("line_number").alias("service_line_count"),
+                                             *[F.sum(name).alias(name) for name in amounts])
 
 
 def service_line_rollup(lines: DataFrame, p: ReportParams) -> DataFrame:
@@ -192,12 +196,22 @@ def claims_with_aco_exclusion(claims: DataFrame, member_info: DataFrame,
 
 
 def _weighted_rows(claims: DataFrame, lines: DataFrame, mm: DataFrame, p: ReportParams,
-                   single_match: bool) -> DataFrame:
-    """Claim rows with enrolment flag, weight and line roll-up attached."""
-    matched = match_enrollment(claims, eligible_member_month_rows(mm, p))
-    rolled = matched.join(service_line_totals(lines, p), LINE_KEY, "left")
-    weight = F.lit(1).cast("long") if single_match else F.greatest("match_count", F.lit(1))
-    return rolled.withColumn("w", weight.cast("long"))
+                   single_match: bool, by: tuple[str, ...] = ()) -> DataFrame:
+    """Claim rows with enrolment flag, weight and line roll-up attached, dealt out by ``CLAIM_KEY``."""
+    reported = F.coalesce(_reported(p), F.lit(False))
+    matched = match_enrollment(claims.where(reported), eligible_member_month_rows(mm, p))
+    others = (claims.where(~reported & not_denied("claim_status"))
+              .withColumns({"match_count": F.lit(0).cast("long"), "member_enrolled_ind": F.lit(0)}))
+    weight = F.lit(1) if single_match else F.greatest("match_count", F.lit(1))
+    narrow = [*LINE_KEY, "form_type", "incurred_from_month_id", "member_enrolled_ind", *(c for _, c in _HEADER), *by,
+              weight.cast("long").alias("w")]
+    rows = matched.select(*narrow).unionByName(others.select(*narrow)).repartition(*CLAIM_KEY)
+    totals = service_line_totals(lines, p).withColumnRenamed("empi_id", "line_empi_id")
+    # The member is compared as a range: as a join key, it would have both sides shuffled again.
+    same_member = F.col("c.empi_id").between(F.col("t.line_empi_id"), F.col("t.line_empi_id"))
+    same = [F.col(f"c.{k}") == F.col(f"t.{k}") for k in CLAIM_KEY]
+    return (rows.alias("c").join(totals.alias("t"), [*same, same_member], "left")
+            .select("c.*", "t.service_line_count", *(f"t.{c}" for _, c in _SERVICE)))
 
 
 _HEADER = [("paid", "total_paid_charge"), ("billed", "total_billed_charge"),
@@ -207,32 +221,24 @@ _SERVICE = [("paid", "service_paid_amount"), ("billed", "service_billed_amount")
 
 
 def _per_claim_measures(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """First level: one row per group and claim id with weighted partial sums."""
-    med = is_medical_form("form_type")
-    rx = is_pharmacy_form("form_type")
-    w = F.col("w")
-    slc = F.col("service_line_count") * w
-    aggs = [F.max(med).alias("has_med"), F.max(rx).alias("has_rx"),
-            F.sum(F.when(med, slc).otherwise(F.lit(0))).alias("total_med_claim_line_count"),
-            F.sum(F.when(rx, slc).otherwise(F.lit(0))).alias("total_rx_claim_line_count"),
-            F.sum(slc).alias("service_line_count")]
-    for label, c in _HEADER:
-        v = F.col(c) * w
-        aggs += [F.sum(v).alias(f"hdr_ttl_{label}"),
-                 F.sum(F.when(med, v)).alias(f"hdr_ttl_{label}_med"),
-                 F.sum(F.when(rx, v)).alias(f"hdr_ttl_{label}_rx")]
-    for label, c in _SERVICE:
-        v = F.col(c) * w
-        aggs += [F.sum(v).alias(c),
-                 F.sum(F.when(med, v)).alias(f"svc_ttl_{label}_med"),
-                 F.sum(F.when(rx, v)).alias(f"svc_ttl_{label}_rx")]
-    return (rows.withColumn("month_date_id", F.col("incurred_from_month_id"))
-            .groupBy(*GROUP_KEY, *by, "claim_id").agg(*aggs))
-
-
-def _sum_cols() -> list[str]:
-    return [c for c in columns(CLAIM_METRICS)[6:] if c not in
-            ("total_med_claim_count", "total_rx_claim_count")]
+    """First level: one row per group, kind of form and claim id with weighted partial sums."""
+    kind = F.when(is_medical_form("form_type"), "med").when(is_pharmacy_form("form_type"), "rx")
+    sums = [F.sum(F.col(c) * F.col("w")).alias(c)
+            for c in ("service_line_count", *(c for _, c in _HEADER), *(c for _, c in _SERVICE))]
+    return (rows.withColumns({"month_date_id": F.col("incurred_from_month_id"), "kind": kind})
+            .groupBy(*GROUP_KEY, *by, "kind", "claim_id").agg(*sums))
+
+
+def _group_measures() -> list[Column]:
+    """Second level: the measures of a group from its claims' partial sums."""
+    aggs = [F.sum("service_line_count").alias("service_line_count")]
+    for kind in ("med", "rx"):
+        of_kind = F.col("kind") == kind
+        aggs += [F.count_if(of_kind).alias(f"total_{kind}_claim_count"),
+                 F.sum(F.when(of_kind, F.col("service_line_count")).otherwise(0)).alias(f"total_{kind}_claim_line_count")]
+        aggs += [F.sum(F.when(of_kind, F.col(c))).alias(f"{total}_{label}_{kind}")
+                 for total, amounts in (("hdr_ttl", _HEADER), ("svc_ttl", _SERVICE)) for label, c in amounts]
+    return aggs + [F.sum(c).alias(f"hdr_ttl_{label}") for label, c in _HEADER] + [F.sum(c).alias(c) for _, c in _SERVICE]
 
 
 def _finish(groups: DataFrame, p: ReportParams, by: tuple[str, ...] = ()) -> DataFrame:
@@ -251,11 +257,8 @@ def claim_metrics_from(claims: DataFrame, lines: DataFrame, mm: DataFrame, p: Re
                        single_match: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Claim metrics over any claim side (raw claims, or eligible claim rows); ``by`` names columns of
     it that split the groups further and follow the usual columns."""
-    per_claim = _per_claim_measures(_weighted_rows(claims, lines, mm, p, single_match), by)
-    groups = per_claim.groupBy(*GROUP_KEY, *by).agg(
-        F.count_if("has_med").alias("total_med_claim_count"),
-        F.count_if("has_rx").alias("total_rx_claim_count"),
-        *[F.sum(c).alias(c) for c in _sum_cols()])
+    per_claim = _per_claim_measures(_weighted_rows(claims, lines, mm, p, single_match, by), by)
+    groups = per_claim.groupBy(*GROUP_KEY, *by).agg(*_group_measures())
     return _finish(groups, p, by)
 
 
