@@ -243,6 +243,7 @@ def payer_metrics_by_benefit(mm: DataFrame, claims: DataFrame, lines: DataFrame,
     member = ["population_id", "source_description", "month_date_id", "empi_id"]
     rows = (mm.where(member_month_filter(p, p.enrollment_sources))
             .withColumnsRenamed({"claim_source_description": "source_description", "payer_name": "payer"})
+            .select(*member, "payer", "benefit_type").repartition(*member)  # once for all steps by member
             .groupBy(*member, "payer").agg(holds("medical").alias("med"), holds("pharm").alias("ph")))
     anywhere = Window.partitionBy(*member)  # a member's payers of one source and month
     med, ph = (F.max(c).over(anywhere) for c in ("med", "ph"))

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from claimsmith.params import STANDARD_REPORT
-from claimsmith.plans import claims
+from claimsmith.plans import claims, payer
 from claimsmith.sources import Tables
 
 
@@ -28,3 +28,11 @@ def _shuffle_keys(df) -> list[set[str]]:
 def test_claims_and_lines_are_dealt_out_by_claim_once(tables):
     found = _shuffle_keys(claims.claim_metrics(tables.ph_f_claim, tables.ph_f_claim_detail, tables.di_pr_member_months, STANDARD_REPORT))
     assert [keys for keys in found if "claim_id" in keys] == [set(claims.CLAIM_KEY)] * 2
+
+
+def test_enrolment_is_not_dealt_out_by_member_and_payer(tables):
+    metrics = claims.claim_metrics(tables.ph_f_claim, tables.ph_f_claim_detail, tables.di_pr_member_months, STANDARD_REPORT)
+    found = _shuffle_keys(payer.payer_metrics_by_benefit(
+        tables.di_pr_member_months, tables.ph_f_claim, tables.ph_f_claim_detail, metrics, tables.di_f_agg_hosp_adm,
+        tables.di_f_agg_encounter_detail, STANDARD_REPORT))
+    assert any("empi_id" in keys for keys in found) and not any({"empi_id", "payer"} <= keys for keys in found)
