@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import re
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsmith.params import STANDARD_REPORT
 from claimsmith.plans import claims, payer
 from claimsmith.sources import Tables
+from claimsmith.streaming import claim_metrics as scm
+from claimsmith.streaming.runner import dealt_rows, write_dealt
 
 
 @pytest.fixture
@@ -36,3 +41,14 @@ def test_enrolment_is_not_dealt_out_by_member_and_payer(tables):
         tables.di_pr_member_months, tables.ph_f_claim, tables.ph_f_claim_detail, metrics, tables.di_f_agg_hosp_adm,
         tables.di_f_agg_encounter_detail, STANDARD_REPORT))
     assert any("empi_id" in keys for keys in found) and not any({"empi_id", "payer"} <= keys for keys in found)
+
+
+def test_stored_claims_stay_where_they_are_when_shares_are_recomputed(tables):
+    log = os.path.join(tempfile.mkdtemp(prefix="claim-log-"), "claim_arrivals")
+    write_dealt(scm.claim_arrivals(tables.ph_f_claim, tables.ph_f_claim_detail, STANDARD_REPORT), log, 0, scm.ARRIVALS, scm.STATE_KEY)
+    counts = claims.enrollment_match_counts(claims.eligible_member_month_rows(tables.di_pr_member_months, STANDARD_REPORT))
+    rows = dealt_rows(tables.spark, log, scm.ARRIVALS, scm.STATE_KEY)
+    for shares in (scm.arrived_shares(rows, F.lit(True), counts), scm.rematched_shares(rows, counts.where("n_medical > 0"), counts)):
+        # Only matches come back to their claims; amounts leave them as totals of groups.
+        assert [keys for keys in _shuffle_keys(shares) if "claim_id" in keys] == [set(scm.STATE_KEY)]
+        assert not shares.isEmpty()
